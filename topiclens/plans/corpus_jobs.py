@@ -10,7 +10,7 @@ from topiclens.functions.text import extract_text, multilingual_tokens
 from topiclens.operators import articles as art
 from topiclens.operators import terms
 from topiclens.plans import inputs
-from topiclens.session import read_table, scratch_dir
+from topiclens.session import read_table, scratch_dir, spread
 from topiclens.sources import corpus
 
 
@@ -93,7 +93,7 @@ def extract_article_text(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_page_text(spark: SparkSession, base: str) -> DataFrame:
     """Plain text of the raw web pages, by the article extraction rules."""
-    pages = read_table(spark, base, "pages")
+    pages = spread(read_table(spark, base, "pages"))
     return pages.where(F.col("html").isNotNull()).select(
         "page_id", "url", extract_text(F.col("html")).alias("text")
     )
@@ -181,7 +181,7 @@ def hot_terms_by_app(spark: SparkSession, base: str, n: int = terms.HOT_TERM_LIM
 def hot_terms_multilingual(spark: SparkSession, base: str, n: int = terms.HOT_TERM_LIMIT) -> DataFrame:
     """Hot terms over the multilingual documents with the script-neutral
     cleaning profile."""
-    docs = read_table(spark, base, "documents").select(
+    docs = spread(read_table(spark, base, "documents").select("doc_id", "text")).select(
         "doc_id", multilingual_tokens(F.col("text")).alias("tokens")
     )
     docs = terms.filter_tokens(docs, inputs.stopwords(spark, base))

@@ -67,3 +67,17 @@ def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     """Broadcast hint for a side table whose row count was checked; otherwise
     the plain frame, which the planner joins by shuffle."""
     return F.broadcast(df) if fits_broadcast(df, limit) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+
+    Large inputs already arrive in many splits and are returned unchanged;
+    an input read as fewer partitions than the default parallelism (a small
+    file, one row group) is redistributed round-robin, so one task does not
+    carry all of it.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
