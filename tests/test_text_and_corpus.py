@@ -108,3 +108,35 @@ def test_filter_tokens_by_anti_join_matches_in_task_lookup(spark, monkeypatch):
     monkeypatch.setattr(terms, "stopword_list", lambda s, limit=0: None)
     joined = {r.doc_id: r.tokens for r in terms.filter_tokens(docs, sw).collect()}
     assert direct == joined == {1: ["aa", "aa"], 2: []}
+
+
+def test_character_profile_keeps_digits_and_spacing(spark):
+    got = one(spark, text.clean_characters, "苹果 ， iPhone6 售价 $ 5,288 元 café")
+    assert got == "苹果 6 售价 5288 元 é"
+
+
+def test_split_tokens_trims_pieces(spark):
+    assert one(spark, text.split_tokens, " aa\t  bb ") == ["aa", "bb"]
+
+
+def test_text_corpus_reads_one_document_per_line(spark, tmp_path):
+    from topiclens.sources.files import read_text_corpus
+
+    (tmp_path / "a.txt").write_text("aa bb\n\ncc\n", encoding="utf-8")
+    rows = [r.tokens for r in read_text_corpus(spark, [str(tmp_path / "a.txt")]).collect()]
+    assert sorted(rows) == [[], ["aa", "bb"], ["cc"]]
+
+
+def test_dense_positions_do_not_depend_on_partitioning(spark):
+    from topiclens.operators.ordinals import assign_ordinals
+
+    df = spark.createDataFrame([(i % 7, f"t{i:03d}") for i in range(200)], "g int, term string")
+    results = []
+    for n in (1, 3, 8):
+        ranked = assign_ordinals(df.repartition(n), [F.col("term").desc()], name="pos", group=["g"], num_partitions=n)
+        results.append(sorted(map(tuple, ranked.select("g", "term", "pos").collect())))
+    assert results[0] == results[1] == results[2]
+    by_group = {}
+    for g, t, pos in results[0]:
+        by_group.setdefault(g, []).append((pos, t))
+    assert all(sorted(p for p, _ in v) == list(range(len(v))) for v in by_group.values())

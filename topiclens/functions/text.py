@@ -162,3 +162,27 @@ def keep_terms(tokens: Column, stopwords: list[str] | None, min_chars: int = 2)
             tokens, lambda t: (F.length(t) >= min_chars) & ~t.isin(list(stopwords))
         )
     return F.filter(tokens, lambda t: F.length(t) >= min_chars)
+
+
+# CRLF pairs, then punctuation and symbols, then ASCII letters.
+CRLF = r"\r\n"
+ASCII_LETTER = r"[A-Za-z]"
+SPACE_RUN = r" {2,}"
+
+
+def clean_characters(text: Column) -> Column:
+    """The Chinese character profile for unsegmented text: delete CRLF
+    pairs, Unicode punctuation and symbols, and ASCII letters, then collapse
+    runs of spaces. Digits stay and nothing is trimmed."""
+    c = F.regexp_replace(text, CRLF, "")
+    c = F.regexp_replace(c, PUNCT_OR_SYMBOL, "")
+    c = F.regexp_replace(c, ASCII_LETTER, "")
+    return F.regexp_replace(c, SPACE_RUN, " ")
+
+
+def split_tokens(text: Column) -> Column:
+    """Segmented text split on spaces, each piece trimmed of white space,
+    empty pieces dropped."""
+    return F.filter(
+        F.transform(F.split(text, " ", -1), lambda t: F.regexp_replace(t, EDGE_WHITE_SPACE, "")), lambda t: t != ""
+    )
