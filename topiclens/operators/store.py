@@ -63,11 +63,11 @@ def first_writes(
     winners = fresh.groupBy("article_id").agg(
         F.min(F.struct("received_at", "msg_id"))["msg_id"].alias("msg_id")
     ).select("msg_id", F.lit(True).alias("_wins"))
-    judged = marked.join(winners, "msg_id", "left")
-    appended = judged.where(F.col("_wins")).select(
+    checked = marked.join(winners, "msg_id", "left")
+    appended = checked.where(F.col("_wins")).select(
         "article_id", "app_id", *[F.coalesce(c, F.lit("")).alias(c) for c in TEXT_FIELDS], "msg_id", "route"
     )
-    rejects = judged.where(F.col("_wins").isNull()).select(
+    rejects = checked.where(F.col("_wins").isNull()).select(
         "msg_id",
         "received_at",
         F.when(F.col("_known"), "known_id").otherwise("repeated_id").alias("reason"),
@@ -87,7 +87,7 @@ def ingest_batch(
 
     ``base_store`` is the existing article table; appended articles and
     rejects of earlier batches are read from ``store_dir``. Messages already
-    judged by an earlier batch are skipped, so redelivered rows add nothing,
+    checked by an earlier batch are skipped, so redelivered rows add nothing,
     and this batch's folders are overwritten, so a replay adds nothing.
     Returns this batch's (appended, rejects) as written.
     """

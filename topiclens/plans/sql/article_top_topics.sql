@@ -12,7 +12,7 @@ WITH t AS (
          list_bool_and(list_transform(raw, lambda x: regexp_full_match(x, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?'))) AS all_dec,
          list_transform(raw, lambda x: try_cast(x AS DOUBLE)) AS vals
   FROM m
-), judged AS (
+), checked AS (
   SELECT line, doc_id, vals,
          CASE WHEN doc_id IS NULL OR NOT all_dec THEN 'malformed'
               WHEN len(raw) <> 20 THEN 'wrong_length'
@@ -20,7 +20,7 @@ WITH t AS (
          END AS reason
   FROM c
 ), per_id AS (
-  SELECT doc_id, count(DISTINCT vals) AS n, any_value(vals) AS theta FROM judged WHERE reason IS NULL GROUP BY doc_id
+  SELECT doc_id, count(DISTINCT vals) AS n, any_value(vals) AS theta FROM checked WHERE reason IS NULL GROUP BY doc_id
 ), mix AS (
   SELECT doc_id, theta FROM per_id WHERE n = 1
 ), top AS (
