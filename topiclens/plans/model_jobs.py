@@ -38,6 +38,8 @@ def fit(spark: SparkSession, base: str, params: tm.TrainingParams | None = None,
         return _FITS[key]
     docs = corpus_jobs.corpus_tokens(spark, base)
     model, vocab, features, report = tm.train(docs, params)
+    # Topics are always read from the local form, the form that is saved.
+    model = tm.local_model(model)
     path = bundle_path or scratch_dir(spark, f"topic-model-{params.optimizer}")
     tm.save_bundle(path, model, vocab, inputs.stopwords(spark, base), report)
     tm.topic_weight_lines(model).orderBy("topic").select("value").coalesce(1).write.mode("overwrite").text(
