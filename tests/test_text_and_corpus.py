@@ -140,3 +140,32 @@ def test_dense_positions_do_not_depend_on_partitioning(spark):
     for g, t, pos in results[0]:
         by_group.setdefault(g, []).append((pos, t))
     assert all(sorted(p for p, _ in v) == list(range(len(v))) for v in by_group.values())
+
+
+def test_join_segmentation_equals_broadcast_segmentation(spark, small_tables):
+    from topiclens.functions.segment import lexicon_segmenter, segment_by_join
+    from topiclens.plans import inputs
+
+    lex = inputs.lexicon(spark, small_tables)
+    texts = art.extract_article_text(inputs.articles(spark, small_tables, "article_id", "app_id", "content"))
+    extra = spark.createDataFrame([(-1, 0, "苹果手机售价 iPhone6，5,288元"), (-2, 0, "")], "doc_id long, app_id int, text string")
+    texts = texts.unionByName(extra)
+    lex = lex.unionByName(spark.createDataFrame([("苹果", 1), ("苹果手机", 1), ("售价", 1)], "term string, freq long"))
+    seg = lexicon_segmenter(lex)
+    direct = {r.doc_id: r.tokens for r in texts.select("doc_id", seg(F.col("text")).alias("tokens")).collect()}
+    joined = {r.doc_id: r.tokens for r in segment_by_join(texts.select("doc_id", "text"), lex).collect()}
+    assert joined == direct
+    assert joined[-1] == ["苹果手机", "售价", "iPhone6", "，", "5,288", "元"] and joined[-2] == []
+
+
+def test_jobs_give_the_same_rows_beyond_the_lexicon_bound(spark, small_tables, monkeypatch):
+    from conftest import rows_of_spark
+    from topiclens.functions import segment
+    from topiclens.plans import corpus_jobs
+
+    normal = [rows_of_spark(corpus_jobs.clean_article_tokens(spark, small_tables)),
+              rows_of_spark(corpus_jobs.hot_terms(spark, small_tables))]
+    monkeypatch.setattr(segment, "BROADCAST_ROW_LIMIT", 10)
+    joined = [rows_of_spark(corpus_jobs.clean_article_tokens(spark, small_tables)),
+              rows_of_spark(corpus_jobs.hot_terms(spark, small_tables))]
+    assert joined == normal
