@@ -7,6 +7,7 @@ batch never adds rows twice, and readers see base and parts as one table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +101,8 @@ def ingest_batch(
     for prior in (prior_app, prior_rej):
         if prior is not None:
             msgs = msgs.join(prior.select("msg_id"), "msg_id", "left_anti")
-    decoded = decode_fields(msgs)
+    # Both outputs below come from one decode of the batch.
+    decoded = decode_fields(msgs).persist(StorageLevel.MEMORY_AND_DISK)
     bad = decoded.where(F.col("reason").isNotNull()).select(
         "msg_id", "received_at", "reason", F.lit(None).cast("bigint").alias("article_id")
     )
@@ -108,6 +110,7 @@ def ingest_batch(
     appended, id_rejects = first_writes(accepted, base_store.select("article_id"), prior_app)
     write_part(appended, appended_root, batch_id)
     write_part(bad.unionByName(id_rejects), rejects_root, batch_id)
+    decoded.unpersist()
     return (
         spark.read.parquet(f"{appended_root}/batch={batch_id}"),
         spark.read.parquet(f"{rejects_root}/batch={batch_id}"),
