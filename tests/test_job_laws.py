@@ -86,3 +86,27 @@ def test_new_article_recommendations_follow_their_laws(spark, base):
             assert abs(total - 1) < 1e-6
             assert r.related_arts.split(",")[0] == str(r.article_id)
             assert len(r.related_arts.split(",")) <= 5
+
+
+def test_stream_recommend_equals_batch_recommendation(spark, base, tmp_path):
+    from conftest import rows_of_spark
+    from pyspark.sql import functions as F
+
+    from topiclens.operators import store
+    from topiclens.operators import topic_model as tm
+    from topiclens.plans import inputs, stream_jobs
+    from topiclens.session import read_table
+
+    streamed = stream_jobs.stream_recommend(spark, base, str(tmp_path / "run"))
+    appended, _ = store.ingest_batch(
+        spark, read_table(spark, base, "articles").select("article_id"), str(tmp_path / "store"),
+        read_table(spark, base, "article_messages"), 0,
+    )
+    predicted = appended.where(F.col("route") == "predict").select("article_id", "app_id", "content")
+    bundle = tm.load_bundle(spark, model_jobs.fit(spark, base).bundle_path)
+    batch = model_jobs.recommend_for_articles(
+        spark, predicted, bundle, inputs.lexicon(spark, base), inputs.stopwords(spark, base),
+        inputs.lda_topics(spark, base), inputs.blocked_terms(spark, base, per_app=True), topic_jobs.mixtures(spark, base),
+    )
+    assert streamed.count() == predicted.count()
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
