@@ -60,3 +60,20 @@ def test_first_write_wins_and_reruns_append_nothing(spark, tmp_path):
     assert again.count() == 0
     replay, _ = store.ingest_batch(spark, base, str(tmp_path), msgs, 0)
     assert replay.count() == 2
+
+
+def test_article_store_is_read_in_disjoint_id_ranges(spark, tables):
+    from pyspark.sql import functions as F
+
+    from topiclens.plans import service_jobs
+
+    df = service_jobs.read_article_store(spark, tables, ranges=4)
+    spans = (
+        df.groupBy(F.spark_partition_id().alias("p"))
+        .agg(F.min("article_id").alias("lo"), F.max("article_id").alias("hi"), F.count(F.lit(1)).alias("n"))
+        .orderBy("lo")
+        .collect()
+    )
+    assert 1 < len(spans) <= 4
+    assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
+    assert sum(s.n for s in spans) == spark.read.parquet(f"{tables}/articles.parquet").count()
