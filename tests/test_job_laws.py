@@ -110,3 +110,22 @@ def test_stream_recommend_equals_batch_recommendation(spark, base, tmp_path):
     )
     assert streamed.count() == predicted.count()
     assert rows_of_spark(streamed) == rows_of_spark(batch)
+
+
+def test_topic_share_trend_follows_monthly_heat(spark, tables):
+    heat = [(r.month, r.topic_id, r.n_docs) for r in topic_jobs.monthly_topic_heat(spark, tables).collect()]
+    totals = {}
+    for m, _, n in heat:
+        totals[m] = totals.get(m, 0) + n
+    share = {(m, t): n / totals[m] for m, t, n in heat}
+    want = {}
+    for t in {t for _, t, _ in heat}:
+        months = sorted(m for m, tt, _ in heat if tt == t)
+        for i, m in enumerate(months):
+            change = None if i == 0 else share[(m, t)] - share[(months[i - 1], t)]
+            want[(m, t)] = (share[(m, t)], change)
+    got = {(r.month, r.topic_id): (r.share, r.change) for r in topic_jobs.topic_share_trend(spark, tables).collect()}
+    assert got.keys() == want.keys()
+    for key, (s, c) in want.items():
+        assert abs(got[key][0] - s) < 1e-12
+        assert (c is None and got[key][1] is None) or abs(got[key][1] - c) < 1e-12

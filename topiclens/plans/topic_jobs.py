@@ -149,3 +149,19 @@ def store_article_mixtures(spark: SparkSession, base: str, table_path: str | Non
     table = article_mixture_table(mixtures(spark, base), inputs.articles(spark, base, "article_id", "app_id"))
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def topic_share_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Hot topics over time: per UTC month and topic, the articles the topic
+    dominates, its share of that month's dominant pairs, and the change of
+    that share against the topic's previous month with any."""
+    from pyspark.sql import Window
+
+    monthly = monthly_topic_heat(spark, base)
+    # At most (months x topics) rows remain, so these windows stay small.
+    per_month = Window.partitionBy("month")
+    per_topic = Window.partitionBy("topic_id").orderBy("month")
+    shared = monthly.withColumn("share", F.col("n_docs") / F.sum("n_docs").over(per_month))
+    return shared.withColumn("change", F.col("share") - F.lag("share").over(per_topic)).select(
+        "month", "topic_id", "n_docs", "share", "change"
+    )
