@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topiclens.llm.tables import stored
 from topiclens.session import checkpointed
 
 
@@ -47,3 +48,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return step.join(onward, "root", "left").select("node", F.coalesce("onward", "root").alias("root"))
 
     return checkpointed(reduce(follow, reversed(steps)))
+
+
+def label_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Sum up what tasks found about ``nodes(node, id, copies)``.
+
+    ``links(node, links, root)`` says how many rows a node links with in one
+    task, and which node stands for its connected part there. Returns for each
+    node the smallest ``id`` of its component and ``n_links``, in which the
+    other copies of the node itself count as linked.
+    """
+    total = links.groupBy("node").agg(F.sum("links").alias("links"))
+    roots = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    joined = nodes.join(total, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = joined.groupBy("root").agg(F.min("id").alias("class_id"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    return stored(joined.join(smallest, "root").select("node", "class_id", n_links.alias("n_links")), "component-labels")

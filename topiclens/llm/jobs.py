@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.llm.decontaminate import benchmark_passages
+from topiclens.llm.html_text import visible_text
 from topiclens.llm.mixing import mix_sources
 from topiclens.llm.ngram_join import ngram_links
 from topiclens.llm.sharding import document_bytes, number_slots, shard_documents
+from topiclens.llm.token_counts import count_tokens
 from topiclens.llm.toxicity import toxicity, train_field
-from topiclens.session import read_table, spread
+from topiclens.llm.url_filter import judge_urls
+from topiclens.llm.vector_join import vector_links
+from topiclens.llm.warc import read_archive, resolve_revisits, write_archive
+from topiclens.session import read_table, scratch_dir, spread
+
+
+# What is known of some hosts and paths: the longest rule that fits decides.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def held_out(doc_id: Column) -> Column:
@@ -59,3 +76,37 @@ def find_benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark passages that documents hold, one row per document and item."""
     docs = spread(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return benchmark_passages(docs, read_table(spark, base_dir, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to a WARC archive that holds each payload once, and
+    list its records as read back."""
+    path = scratch_dir(spark, "page-archive")
+    write_archive(read_table(spark, base_dir, "pages"), path)
+    return resolve_revisits(read_archive(spark, path)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def count_document_tokens(spark: SparkSession, base_dir: str, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
+    """Tokens of every document, and whether they exceed ``limit``. The default
+    tokenizer is byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = count_tokens(read_table(spark, base_dir, "documents"), tokenizer, scratch_dir(spark, "token-cache"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def link_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate components of all embeddings, cosine 0.95 or more."""
+    return vector_links(read_table(spark, base_dir, "embeddings"))
+
+
+def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict on the URL of every page."""
+    return judge_urls(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def render_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible text of every page."""
+    pages = spread(read_table(spark, base_dir, "pages").select("page_id", "html"))
+    return pages.select("page_id", visible_text(F.col("html")).alias("text"))

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topiclens.llm.components import connected_components
+from topiclens.llm.components import connected_components, label_nodes
 from topiclens.llm.tables import stored
 from topiclens.llm.texts import SPREAD, chunks, fold_table, mix, ngrams, word_hashes
 from topiclens.session import checkpointed, spread
@@ -213,14 +213,7 @@ def ngram_links(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: fl
         .select("tile", "side", "node", "copies", "text")
         .groupBy("tile").applyInPandas(_verify(n, similarity), "node binary, links bigint, root binary")
     )
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    labelled = nodes.join(links, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    first = labelled.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    labelled = checkpointed(
-        labelled.join(first, "root")
-        .select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    )
+    labelled = label_nodes(nodes.withColumnRenamed("doc_id", "id"), found)
     return marked.join(labelled, "node", "left").select(
         "doc_id",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
