@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topiclens.llm.tables import stored
-from topiclens.session import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,14 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     left = edges.where("a <> b").select("a", "b")
     while True:
-        left = checkpointed(left.distinct())
+        left = stored(left.distinct(), "component-edges")
         if left.isEmpty():
             break
         order = F.lit(len(steps))
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         first = both.groupBy("a").agg(F.min(F.struct(F.xxhash64("b", order).alias("h"), F.col("b"))).alias("m"))
         own = F.struct(F.xxhash64("a", order).alias("h"), F.col("a").alias("b"))
-        step = checkpointed(first.select(F.col("a").alias("node"), F.least("m", own)["b"].alias("root")))
+        step = stored(first.select(F.col("a").alias("node"), F.least("m", own)["b"].alias("root")), "component-steps")
         steps.append(step)
         left = (
             left.join(step.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a")
@@ -47,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         onward = later.select(F.col("node").alias("root"), F.col("root").alias("onward"))
         return step.join(onward, "root", "left").select("node", F.coalesce("onward", "root").alias("root"))
 
-    return checkpointed(reduce(follow, reversed(steps)))
+    return stored(reduce(follow, reversed(steps)), "components")
 
 
 def label_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:

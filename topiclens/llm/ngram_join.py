@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topiclens.llm.components import connected_components, label_nodes
 from topiclens.llm.tables import stored
 from topiclens.llm.texts import SPREAD, chunks, fold_table, mix, ngrams, word_hashes
-from topiclens.session import checkpointed, spread
+from topiclens.session import spread
 
 # Texts compared with each other in one task.
 TILE = 512
@@ -137,7 +137,7 @@ def _tiles(members: DataFrame, similarity: float) -> DataFrame:
     each size class into blocks, which are compared two by two.
     """
     count = members.groupBy("component").agg(F.count("*").alias("members"))
-    members = members.join(checkpointed(count), "component")
+    members = members.join(stored(count, "ngram-members"), "component")
     small = members.where(F.col("members") <= TILE // 2)
     packs = max(1, small.count() // (TILE // 2))
     small = small.withColumns({"tile": F.pmod(F.xxhash64("component"), F.lit(packs)).cast("string"), "side": F.lit(0)})
@@ -146,11 +146,11 @@ def _tiles(members: DataFrame, similarity: float) -> DataFrame:
     step = 1e-6 - math.log(similarity)  # a little wider than the ratio allowed, against rounding
     large = large.withColumn("size", F.floor(F.log(F.col("grams")) / step))
     blocks = large.groupBy("component", "size").agg(F.ceil(F.count("*") / (TILE // 2)).alias("blocks"))
-    blocks = checkpointed(blocks)
+    blocks = stored(blocks, "ngram-blocks")
     above = blocks.select("component", (F.col("size") - 1).alias("size"), F.col("blocks").alias("above"))
     below = blocks.select("component", (F.col("size") + 1).alias("size"), F.col("blocks").alias("below"))
     plan = blocks.join(above, ["component", "size"], "left").join(below, ["component", "size"], "left")
-    large = large.join(checkpointed(plan), ["component", "size"])
+    large = large.join(stored(plan, "ngram-plan"), ["component", "size"])
     large = large.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
 
     def pair(size, block, other_size, other_block, side):
@@ -187,31 +187,35 @@ def ngram_links(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: fl
     rows count as documents of their own. Null doc_ids come last in a class.
     """
     bands, rows = choose_bands(similarity, recall)
-    marked = checkpointed(
+    marked = stored(
         spread(docs.select("doc_id", "text"))
-        .mapInPandas(_fingerprints(n, bands, rows), "doc_id bigint, node binary, bands array<bigint>, grams bigint")
+        .mapInPandas(_fingerprints(n, bands, rows), "doc_id bigint, node binary, bands array<bigint>, grams bigint"),
+        "ngram-marks",
     )
-    nodes = checkpointed(
+    nodes = stored(
         marked.where("node is not null").groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("grams").alias("grams"))
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("grams").alias("grams")),
+        "ngram-nodes",
     )
     # One fingerprint a node suffices; a repeated doc_id only repeats a row.
     band = (
         marked.join(nodes, (marked.node == nodes.node) & marked.doc_id.eqNullSafe(nodes.doc_id), "left_semi")
         .select("node", F.explode("bands").alias("band"))
     )
-    shared = checkpointed(
+    shared = stored(
         band.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-        .where(F.col("first") != F.col("last")).select("band", "first")
+        .where(F.col("first") != F.col("last")).select("band", "first"),
+        "ngram-bands",
     )
     candidates = band.join(shared, "band").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    members = connected_components(candidates).withColumnRenamed("root", "component").join(nodes, "node")
+    members = stored(connected_components(candidates).withColumnRenamed("root", "component").join(nodes, "node"), "ngram-candidates")
     texts = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null")
     tiles = _tiles(members, similarity)
-    found = checkpointed(
+    found = stored(
         tiles.join(texts, F.col("doc_id").eqNullSafe(F.col("id")))
         .select("tile", "side", "node", "copies", "text")
-        .groupBy("tile").applyInPandas(_verify(n, similarity), "node binary, links bigint, root binary")
+        .groupBy("tile").applyInPandas(_verify(n, similarity), "node binary, links bigint, root binary"),
+        "ngram-found",
     )
     labelled = label_nodes(nodes.withColumnRenamed("doc_id", "id"), found)
     return marked.join(labelled, "node", "left").select(
