@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from topiclens.llm.tables import stored
 from topiclens.llm.texts import chunks
-from topiclens.session import spread
 
 CACHE_SCHEMA = "digest binary, n_tokens bigint, tokenizer string"
 # Pieces of text whose counts are remembered within a task.
@@ -109,6 +108,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
         .join(missing, (F.col("digest") == F.col("missing")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("digest", "text")
     )
-    encoded = spread(texts).mapInPandas(_encode(content, Path(tokenizer).suffix, version), CACHE_SCHEMA)
+    encoded = texts.mapInPandas(_encode(content, Path(tokenizer).suffix, version), CACHE_SCHEMA)
     encoded.write.mode("append").parquet(cache)
     return contents.join(counts(), "digest").select("doc_id", "n_bytes", "n_tokens")
