@@ -71,3 +71,39 @@ def test_stream_blocklists_ignore_late_updates(spark, tables, tmp_path):
     q.awaitTermination()
     final = streams.latest_snapshot(spark, out)
     assert rows_of_spark(final) == rows_of_spark(service_jobs.replace_blocklists(spark, tables))
+
+
+def test_stream_ingest_keeps_the_earliest_message_in_any_batch(spark, odd_tables, tmp_path):
+    """The dirty log is not in time order, so later batches hold earlier messages."""
+    log = read_table(spark, odd_tables, "article_messages")
+    source = tmp_path / "source"
+    split_log(spark, log, [log.msg_id.desc_nulls_last()], str(source), 4)
+    base = read_table(spark, odd_tables, "articles").select("article_id")
+    out = str(tmp_path / "store")
+    os.makedirs(f"{out}/appended/batch=0")  # as left by a first write that was cut off
+    streams.start_article_ingest(spark, str(source), log.schema, base, out, str(tmp_path / "ck"), max_files=1).awaitTermination()
+    appended = store.appended_articles(spark, out).select(*store.APPENDED_COLUMNS)
+    assert rows_of_spark(appended) == rows_of_spark(service_jobs.ingest_article_messages(spark, odd_tables))
+    assert rows_of_spark(store.message_rejects(spark, out)) == rows_of_spark(service_jobs.article_message_rejects(spark, odd_tables))
+
+
+def test_a_second_log_leaves_the_first_ones_articles(spark, tables, tmp_path):
+    log = read_table(spark, tables, "article_messages")
+    base = read_table(spark, tables, "articles").select("article_id")
+    out = str(tmp_path / "store")
+    store.ingest_batch(spark, base, out, log.where("msg_id % 2 = 0"))
+    first = {r.article_id for r in store.appended_articles(spark, out).collect()}
+    store.ingest_batch(spark, base, out, log.where("msg_id % 2 = 1"))
+    assert first and first <= {r.article_id for r in store.appended_articles(spark, out).collect()}
+
+
+def test_clearing_every_list_leaves_none(spark, tmp_path):
+    terms = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "id int, term string, app_id int")
+    updates = spark.createDataFrame(
+        [(1, 1, "c"), (2, 1, ""), (3, 2, "")], "update_id long, app_id int, terms string"
+    ).selectExpr("update_id", "timestamp_seconds(update_id) received_at", "app_id", "terms")
+    source = tmp_path / "source"
+    split_log(spark, updates, ["update_id"], str(source), 3)
+    out = str(tmp_path / "out")
+    streams.start_blocklist_updates(spark, str(source), updates.schema, terms, out, str(tmp_path / "ck"), max_files=1).awaitTermination()
+    assert streams.latest_snapshot(spark, out).collect() == []

@@ -68,13 +68,13 @@ def tags_to_spaces(c: Column) -> Column:
 def _decode_reference(p: Column) -> Column:
     """Decode the text that follows one '&#': a decimal or hex code point and
     its ';'. Anything else, and code points that are not Unicode scalar values,
-    are kept as written."""
-    dec = F.regexp_extract(p, r"^([0-9]{1,7});", 1)
-    hexa = F.regexp_extract(p, r"^[xX]([0-9a-fA-F]{1,6});", 1)
+    are kept as written. Leading zeros do not count."""
+    dec = F.regexp_extract(p, r"^0*([0-9]{1,7});", 1)
+    hexa = F.regexp_extract(p, r"^[xX]0*([0-9a-fA-F]{1,6});", 1)
     cp = F.when(dec != "", dec.cast("long")).when(
         hexa != "", F.conv(hexa, 16, 10).cast("long")
     )
-    rest_from = F.when(dec != "", F.length(dec) + 2).otherwise(F.length(hexa) + 3)
+    rest_from = F.instr(p, ";") + 1
     valid = cp.isNotNull() & (cp >= 1) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
     char = F.decode(F.unhex(F.lpad(F.conv(cp.cast("string"), 10, 16), 8, "0")), "UTF-32")
     return F.when(valid, F.concat(char, F.substr(p, rest_from))).otherwise(

@@ -14,12 +14,14 @@ from topiclens.operators import articles as art
 from topiclens.operators import neighbors as nn
 from topiclens.operators import topic_model as tm
 from topiclens.operators import topics
+from topiclens.operators.store import file_state
 from topiclens.functions.vectors import scaled
 from topiclens.plans import corpus_jobs, inputs, topic_jobs
-from topiclens.session import scratch_dir
+from topiclens.session import checkpointed, scratch_dir, table_path
 from topiclens.sources import corpus
 
-# Fits made in this session, so that jobs sharing one model fit it once.
+# Fits made in this session, so that jobs sharing one model fit it once. The
+# key holds the state of the input files: changed tables give a new model.
 _FITS: dict = {}
 
 
@@ -33,7 +35,8 @@ def fit(spark: SparkSession, base: str, params: tm.TrainingParams | None = None,
     """Train on the filtered keyed corpus and save the bundle (model,
     vocabulary, stopwords, profile) plus the topic weight lines."""
     params = params or tm.TrainingParams()
-    key = (spark.sparkContext.applicationId, base, astuple(params))
+    inputs_now = tuple(file_state(spark, table_path(base, t)) for t in ("segmented_lines", "stopword_lines"))
+    key = (spark.sparkContext.applicationId, inputs_now, astuple(params))
     if key in _FITS and bundle_path is None:
         return _FITS[key]
     docs = corpus_jobs.corpus_tokens(spark, base)
@@ -154,22 +157,24 @@ def recommend_for_articles(
     """Keywords and related archive articles for new articles.
 
     ``new_articles``: ``article_id, app_id, content``. Their mixtures are
-    inferred with the bundle, replace any archived mixture of the same id,
-    and are ranked against the archive exactly like stored articles.
+    inferred with the bundle. Each article is ranked against the archive and
+    its own new mixture, whatever else is new, so results do not depend on
+    which articles arrive together.
     """
     with_content = new_articles.where(F.col("content").isNotNull())
     tokens = art.clean_article_tokens(with_content, lexicon, stopwords)
     features = tm.featurize(tokens, tm.vectorizer(bundle.vocab))
-    theta = tm.infer(bundle.model, features)
+    theta = checkpointed(tm.infer(bundle.model, features))
     owners = with_content.select(F.col("article_id").alias("doc_id"), "app_id")
-    mix = archive.join(theta.select("doc_id"), "doc_id", "left_anti").unionByName(theta)
     keywords = topics.recommend_keywords(
         theta, owners.withColumnRenamed("doc_id", "article_id"), corpus.parse_topic_terms(lda_topics), blocklist, k_keywords
     )
-    points = mix.where(F.exists("theta", lambda x: x != 0)).select(
-        F.col("doc_id").alias("id"), scaled(F.col("theta")).alias("vec")
-    )
-    related = nn.knn_exact(points, k_related, query_ids=theta.select(F.col("doc_id").alias("id")))
+
+    def points(mixtures: DataFrame) -> DataFrame:
+        known = mixtures.where(F.exists("theta", lambda x: x != 0))
+        return known.select(F.col("doc_id").alias("id"), scaled(F.col("theta")).alias("vec"))
+
+    related = nn.knn_between(points(theta), points(archive), k_related)
     kw = keywords.groupBy("doc_id").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("rank", "term")))["term"], ",").alias("keywords")
     )

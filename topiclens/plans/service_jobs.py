@@ -56,11 +56,11 @@ def decode_article_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_log(spark: SparkSession, base: str, store_dir: str | None = None):
-    """Ingest the whole request log as one batch into a store whose base is
+    """Ingest the whole request log as one new batch into a store whose base is
     the article table; returns (appended, rejects)."""
     store_dir = store_dir or scratch_dir(spark, "article-store")
     arts = read_table(spark, base, "articles").select("article_id")
-    return store.ingest_batch(spark, arts, store_dir, read_table(spark, base, "article_messages"), 0)
+    return store.ingest_batch(spark, arts, store_dir, read_table(spark, base, "article_messages"))
 
 
 def ingest_article_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -80,13 +80,14 @@ def _blocklist_inputs(spark: SparkSession, base: str):
 
 
 def apply_blocklist_updates(spark: SparkSession, base: str, out_dir: str | None = None):
-    """Apply every update: write the new blocklist snapshot whole, then the
-    receipts; returns (snapshot, receipts) as written."""
+    """Apply every update: write the new blocklist snapshot whole, beside any
+    earlier one, then the receipts; returns (snapshot, receipts) as written."""
     out = out_dir or scratch_dir(spark, "blocklists")
     terms, updates = _blocklist_inputs(spark, base)
-    blocklists.replace_blocklists(terms, updates).write.mode("overwrite").parquet(f"{out}/snapshot")
-    blocklists.update_receipts(terms, updates).write.mode("overwrite").parquet(f"{out}/receipts")
-    return spark.read.parquet(f"{out}/snapshot"), spark.read.parquet(f"{out}/receipts")
+    batch = max(store.complete_batches(spark, f"{out}/snapshots"), default=-1) + 1
+    store.write_part(blocklists.replace_blocklists(terms, updates), f"{out}/snapshots", batch)
+    store.write_part(blocklists.update_receipts(terms, updates), f"{out}/receipts", batch)
+    return tuple(spark.read.parquet(f"{out}/{kind}/batch={batch}") for kind in ("snapshots", "receipts"))
 
 
 def replace_blocklists(spark: SparkSession, base: str) -> DataFrame:

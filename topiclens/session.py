@@ -3,7 +3,6 @@ size-checked broadcasts."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +26,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting points at shared storage and is used as is. Only
-    when it is unset (a local session, a test) a fresh folder is created and
-    registered, so checkpoints still cut lineage.
+    On a cluster the setting points at shared storage and is used as is. Where
+    it is unset, a new folder in the session's warehouse takes its place, which
+    the driver and all executors share as well.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="topiclens-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/topiclens-{uuid.uuid4().hex[:12]}"
         try:
             spark.conf.set("spark.checkpoint.dir", root)
         except Exception:

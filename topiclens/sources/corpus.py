@@ -138,13 +138,13 @@ def parse_topic_terms(lda_topics: DataFrame) -> DataFrame:
     weight``. A pair's term runs from its '(' to its last comma, so terms may
     hold commas; rank is the 1-based position in the list."""
     body = F.regexp_replace(F.regexp_replace("terms", r"^\(", ""), r"\)$", "")
-    pairs = lda_topics.where(F.col("terms").isNotNull()).select(
+    pairs = lda_topics.where(body != "").select(
         "topic_id", F.posexplode(F.split(body, TOPIC_PAIR_SEPARATOR, -1)).alias("pos", "pair")
     )
     return pairs.select(
         "topic_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
-        F.regexp_extract("pair", r"^(.*),[^,]*$", 1).alias("term"),
+        F.regexp_extract("pair", r"(?s)^(.*),[^,]*$", 1).alias("term"),
         F.regexp_extract("pair", r",([^,]*)$", 1).try_cast("double").alias("weight"),
     )
 
@@ -169,7 +169,7 @@ def vocabulary_lines(vocab: DataFrame) -> DataFrame:
 def parse_vocabulary_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Read ``(term,id)`` lines back: the id follows the last comma before the
     final ')', the term is everything between the first '(' and that comma."""
-    pattern = r"^\((.*),([0-9]+)\)$"
+    pattern = r"(?s)^\((.*),([0-9]+)\)\z"
     return lines.select(
         F.regexp_extract(line_col, pattern, 2).cast("int").alias("term_id"),
         F.regexp_extract(line_col, pattern, 1).alias("term"),
