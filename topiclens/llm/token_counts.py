@@ -73,6 +73,7 @@ def _encode(content: bytes, kind: str, version: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = token_counter(content, kind)
         for batch in batches:
+            batch = batch.drop_duplicates("digest")  # rows repeated as a whole arrive together
             texts = batch["text"].tolist()
             counts = [n for start, end in chunks(texts) for n in count(texts[start:end])]
             yield pd.DataFrame({"digest": batch["digest"], "n_tokens": counts, "tokenizer": version})
@@ -108,6 +109,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
         .join(missing, (F.col("digest") == F.col("missing")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("digest", "text")
     )
-    encoded = texts.mapInPandas(_encode(content, Path(tokenizer).suffix, version), CACHE_SCHEMA)
+    encoded = texts.mapInPandas(_encode(content, Path(tokenizer).suffix, version), CACHE_SCHEMA).dropDuplicates(["digest"])
     encoded.write.mode("append").parquet(cache)
     return contents.join(counts(), "digest").select("doc_id", "n_bytes", "n_tokens")
