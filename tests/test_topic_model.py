@@ -6,7 +6,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from topiclens.operators import topic_model as tm
 

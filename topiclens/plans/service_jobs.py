@@ -4,7 +4,6 @@ request log, and applying blocklist replacement requests."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topiclens.operators import blocklists, store
