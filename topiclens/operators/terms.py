@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.text import keep_terms
 from topiclens.operators.ordinals import assign_ordinals
-from topiclens.session import BROADCAST_ROW_LIMIT, bounded_count, maybe_broadcast
+from topiclens.session import bounded_count, maybe_broadcast
 
 DEFAULT_VOCAB_SIZE = 100_000
 HOT_TERM_LIMIT = 500
+# Stopwords that a plan carries as literals, at most.
+LISTED_STOPWORDS = 20_000
 
 
-def stopword_list(stopwords: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> list[str] | None:
+def stopword_list(stopwords: DataFrame, limit: int = LISTED_STOPWORDS) -> list[str] | None:
     """The stopword terms as a list for in-task hash lookups, or None when the
     list is too long to ship with the plan (callers then anti-join)."""
     if bounded_count(stopwords, limit) > limit:
@@ -42,23 +44,23 @@ def filter_tokens(
     words = stopword_list(stopwords)
     if words is not None:
         return docs.withColumn(tokens_col, keep_terms(F.col(tokens_col), words, min_chars))
-    keyed = docs.withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select("_row", F.posexplode(tokens_col).alias("_pos", "term")).where(
-        F.length("term") >= min_chars
-    )
-    kept = exploded.join(stopwords.select("term"), "term", "left_anti")
-    rebuilt = kept.groupBy("_row").agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "term"))).alias("_kept")
-    )
-    return (
-        keyed.drop(tokens_col)
-        .join(rebuilt, "_row", "left")
-        .withColumn(
-            tokens_col,
-            F.coalesce(F.col("_kept.term"), F.array().cast("array<string>")),
-        )
-        .drop("_row", "_kept")
+    others = [c for c in docs.columns if c != tokens_col]
+    exploded = _numbered_tokens(docs, tokens_col)
+    dropped = stopwords.select("term", F.lit(True).alias("_stop"))
+    kept = (F.length("term") >= min_chars) & F.col("_stop").isNull()
+    rebuilt = exploded.join(dropped, "term", "left").groupBy("_row").agg(
+        *[F.first(c).alias(c) for c in others],
+        F.array_sort(F.collect_list(F.when(kept, F.struct("_pos", "term"))))["term"].alias(tokens_col),
     )
+    return rebuilt.select(docs.columns)
+
+
+def _numbered_tokens(docs: DataFrame, tokens_col: str) -> DataFrame:
+    """One row per token with its ``_row`` and ``_pos`` and all other columns;
+    a row without tokens stays as one with a null ``term``."""
+    others = [c for c in docs.columns if c != tokens_col]
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.select("_row", *others, F.posexplode_outer(tokens_col).alias("_pos", "term"))
 
 
 def term_frequency(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
@@ -102,19 +104,13 @@ def encode_terms(docs: DataFrame, vocab: DataFrame, tokens_col: str = "tokens")
     vocabulary under the broadcast bound is broadcast, a larger one is joined
     by shuffle on the term.
     """
-    keyed = docs.withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select("_row", F.posexplode(tokens_col).alias("_pos", "term"))
-    ids = exploded.join(maybe_broadcast(vocab.select("term", "term_id")), "term")
-    grouped = ids.groupBy("_row").agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "term_id"))).alias("_ids")
-    )
+    exploded = _numbered_tokens(docs.select("doc_id", tokens_col), tokens_col)
+    known = F.when(F.col("term_id").isNotNull(), F.struct("_pos", "term_id"))
     return (
-        keyed.select("_row", "doc_id")
-        .join(grouped, "_row", "left")
-        .select(
-            "doc_id",
-            F.coalesce(F.col("_ids.term_id"), F.array().cast("array<int>")).alias("term_ids"),
-        )
+        exploded.join(maybe_broadcast(vocab.select("term", "term_id")), "term", "left")
+        .groupBy("_row")
+        .agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(known))["term_id"].alias("term_ids"))
+        .select("doc_id", "term_ids")
     )
 
 
@@ -158,6 +154,13 @@ def without_terms(counts: DataFrame, *term_tables: DataFrame, on: list[str] | No
     return counts
 
 
+def without_stopwords(counts: DataFrame, stopwords: DataFrame, min_chars: int = 2) -> DataFrame:
+    """Drop the counts of stopwords and of terms shorter than ``min_chars``
+    code points. Gives the counts of :func:`filter_tokens`, but tests each
+    distinct term once."""
+    return without_terms(counts.where(F.length("term") >= min_chars), stopwords)
+
+
 def top_ranked(counts: DataFrame, value: str, n: int = HOT_TERM_LIMIT, by: list[str] | None = None) -> DataFrame:
     """Rank rows by ``value`` descending then term, keeping ranks 1..n, per
     ``by`` group when given. Global ranking is a bounded top-k; per-group

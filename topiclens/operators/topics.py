@@ -107,6 +107,55 @@ def recommend_keywords(
     )
 
 
+def changed_keywords(
+    mixtures: DataFrame, articles: DataFrame, topic_terms: DataFrame, before: DataFrame, after: DataFrame, k: int = KEYWORDS
+) -> DataFrame:
+    """Articles whose ``k`` recommended keywords differ between two states of
+    the blocklists ``before(app_id, term)`` and ``after(app_id, term)``:
+    ``article_id, app_id, keywords_before, keywords_after`` in rank order.
+
+    Only articles of apps with a changed list are scored, once for both states.
+    """
+    lists = (
+        before.select("app_id", "term", F.lit(1).alias("was"), F.lit(0).alias("now"))
+        .unionByName(after.select("app_id", "term", F.lit(0).alias("was"), F.lit(1).alias("now")))
+        .groupBy("app_id", "term").agg(F.max("was").alias("was"), F.max("now").alias("now"))
+    )
+    changed = lists.where("was <> now").select("app_id").distinct()
+    owned = articles.select(F.col("article_id").alias("doc_id"), "app_id").join(changed, "app_id", "left_semi")
+    candidates = score_topic_terms(top_topics(mixtures.join(owned, "doc_id"), keep=["app_id"]), topic_terms)
+    # At most TOP_TOPICS times the terms of a topic stand in one article's list.
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("order"), "term", "topic_id", "was", "now")))
+    scored = candidates.join(lists, ["app_id", "term"], "left").groupBy("doc_id", "app_id").agg(ranked.alias("ranked"))
+
+    def best(state: str) -> Column:
+        open_terms = F.filter("ranked", lambda c: F.coalesce(c[state], F.lit(0)) == 0)
+        return F.slice(open_terms, 1, k)["term"]
+
+    lists_of_both = scored.select(
+        F.col("doc_id").alias("article_id"), "app_id", best("was").alias("keywords_before"), best("now").alias("keywords_after")
+    )
+    return lists_of_both.where(F.col("keywords_before") != F.col("keywords_after"))
+
+
+def keyword_agreement(recommended: DataFrame, editorial: DataFrame) -> DataFrame:
+    """How well ``recommended(doc_id, term)`` matches ``editorial(doc_id,
+    app_id, keywords array<string>)``, per app, over the articles that have
+    keywords of both kinds. Repeated keywords count once; only equal strings
+    match."""
+    found = recommended.groupBy("doc_id").agg(F.collect_set("term").alias("recommended"))
+    both = editorial.withColumn("keywords", F.array_distinct("keywords")).where(F.size("keywords") > 0).join(found, "doc_id")
+    sums = both.groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("n_articles"),
+        F.sum(F.size("keywords")).alias("n_editorial"),
+        F.sum(F.size("recommended")).alias("n_recommended"),
+        F.sum(F.size(F.array_intersect("keywords", "recommended"))).alias("n_hits"),
+    )
+    return sums.select(
+        "*", (F.col("n_hits") / F.col("n_recommended")).alias("precision"), (F.col("n_hits") / F.col("n_editorial")).alias("recall")
+    )
+
+
 def _labelled(counts: DataFrame, lda_topics: DataFrame) -> DataFrame:
     labels = maybe_broadcast(lda_topics.select("topic_id", "label"))
     return counts.join(labels, "topic_id", "left").withColumn("label", F.coalesce("label", F.lit("")))

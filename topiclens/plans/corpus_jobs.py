@@ -52,15 +52,17 @@ def filter_corpus_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def term_frequency(spark: SparkSession, base: str) -> DataFrame:
-    return terms.term_frequency(corpus_tokens(spark, base))
+    counts = terms.term_frequency(_keyed_corpus(spark, base)[0])
+    return terms.without_stopwords(counts, inputs.stopwords(spark, base))
 
 
 def document_frequency(spark: SparkSession, base: str) -> DataFrame:
-    return terms.document_frequency(corpus_tokens(spark, base))
+    counts = terms.document_frequency(_keyed_corpus(spark, base)[0])
+    return terms.without_stopwords(counts, inputs.stopwords(spark, base))
 
 
 def vocabulary(spark: SparkSession, base: str, size: int = terms.DEFAULT_VOCAB_SIZE) -> DataFrame:
-    return terms.build_vocabulary(terms.term_frequency(corpus_tokens(spark, base)), size)
+    return terms.build_vocabulary(term_frequency(spark, base), size)
 
 
 def build_vocabulary(spark: SparkSession, base: str) -> DataFrame:
@@ -147,13 +149,13 @@ def prepare_keyword_corpus(spark: SparkSession, base: str, out_dir: str | None =
 
 def keyword_weighted_term_frequency(spark: SparkSession, base: str, weight: int = 10) -> DataFrame:
     """Term frequency with editorial keywords appended ``weight`` times."""
-    docs = terms.filter_tokens(_keyword_corpus(spark, base, weight), inputs.stopwords(spark, base))
-    return terms.term_frequency(docs)
+    counts = terms.term_frequency(_keyword_corpus(spark, base, weight))
+    return terms.without_stopwords(counts, inputs.stopwords(spark, base))
 
 
 def _hot_term_df(spark: SparkSession, base: str, by: list[str] | None = None) -> DataFrame:
-    docs = terms.filter_tokens(_keyword_corpus(spark, base), inputs.stopwords(spark, base))
-    return terms.document_frequency(docs, by=by)
+    counts = terms.document_frequency(_keyword_corpus(spark, base), by=by)
+    return terms.without_stopwords(counts, inputs.stopwords(spark, base))
 
 
 def hot_terms(spark: SparkSession, base: str, n: int = terms.HOT_TERM_LIMIT) -> DataFrame:
@@ -184,6 +186,6 @@ def hot_terms_multilingual(spark: SparkSession, base: str, n: int = terms.HOT_TE
     docs = spread(read_table(spark, base, "documents").select("doc_id", "text")).select(
         "doc_id", multilingual_tokens(F.col("text")).alias("tokens")
     )
-    docs = terms.filter_tokens(docs, inputs.stopwords(spark, base))
-    df = terms.without_terms(terms.document_frequency(docs), inputs.blocked_terms(spark, base))
+    df = terms.without_stopwords(terms.document_frequency(docs), inputs.stopwords(spark, base))
+    df = terms.without_terms(df, inputs.blocked_terms(spark, base))
     return terms.top_ranked(df, "df", n)

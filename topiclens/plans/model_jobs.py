@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from topiclens.operators import articles as art
 from topiclens.operators import neighbors as nn
+from topiclens.operators import terms, topics
 from topiclens.operators import topic_model as tm
-from topiclens.operators import topics
 from topiclens.operators.store import file_state
 from topiclens.functions.vectors import scaled
 from topiclens.plans import corpus_jobs, inputs, topic_jobs
 from topiclens.session import checkpointed, scratch_dir, table_path
 from topiclens.sources import corpus
+from topiclens.sources.files import read_text_corpus
 
 # Fits made in this session, so that jobs sharing one model fit it once. The
 # key holds the state of the input files: changed tables give a new model.
@@ -45,14 +46,18 @@ def fit(spark: SparkSession, base: str, params: tm.TrainingParams | None = None,
     model = tm.local_model(model)
     path = bundle_path or scratch_dir(spark, f"topic-model-{params.optimizer}")
     tm.save_bundle(path, model, vocab, inputs.stopwords(spark, base), report)
-    tm.topic_weight_lines(model).orderBy("topic").select("value").coalesce(1).write.mode("overwrite").text(
-        f"{path}/topic_weights"
-    )
+    write_topic_weights(model, path)
     done = Fit(model, vocab, features, report, path)
     _FITS[key] = done
     return done
 
 
+def write_topic_weights(model, path: str) -> None:
+    """The topic weight lines as one text file beside the bundle in ``path``."""
+    lines = tm.topic_weight_lines(model).orderBy("topic").select("value")
+    lines.coalesce(1).write.mode("overwrite").text(f"{path}/topic_weights")
+
+
 def train_topic_model(spark: SparkSession, base: str) -> DataFrame:
     """EM fit with the default settings; each topic's 20 heaviest terms."""
     f = fit(spark, base)
@@ -119,7 +124,11 @@ def publish_topic_tables(spark: SparkSession, base: str, out_dir: str | None = N
     """Replace the weighted-topic table and the 5- and 10-word label tables
     from the saved bundle; returns ``topic_id, terms, label``."""
     b = tm.load_bundle(spark, fit(spark, base).bundle_path)
-    out = out_dir or scratch_dir(spark, "topic-tables")
+    return write_topic_tables(b, out_dir or scratch_dir(spark, "topic-tables"))
+
+
+def write_topic_tables(b: tm.Bundle, out: str) -> DataFrame:
+    spark = b.vocab.sparkSession
     tables = topic_tables(b.model, b.vocab)
     tables.select("topic_id", "terms").write.mode("overwrite").parquet(f"{out}/weighted_topics")
     tables.select("topic_id", F.col("label5").alias("terms")).write.mode("overwrite").parquet(f"{out}/labels5")
@@ -129,6 +138,45 @@ def publish_topic_tables(spark: SparkSession, base: str, out_dir: str | None = N
     )
 
 
+def compare_topic_counts(spark: SparkSession, base: str, counts: tuple[int, ...] = (10, 20, 100)) -> DataFrame:
+    """How well models with different numbers of topics predict a fifth of the
+    corpus that they were not trained on."""
+    candidates = [tm.TrainingParams(k=k, optimizer="online") for k in counts]
+    return tm.compare_topic_counts(corpus_jobs.corpus_tokens(spark, base), F.col("doc_id") % 5 == 0, candidates)
+
+
+def rebuild_article_topics(
+    spark: SparkSession, base: str, out_dir: str | None = None, params: tm.TrainingParams | None = None
+) -> DataFrame:
+    """The whole offline run: segment all articles into a text corpus, train a
+    model on that corpus, publish its topic tables and infer every article's
+    mixture. Returns ``article_id, app_id, n_terms, theta``; articles without
+    vocabulary terms have an all-zero mixture.
+
+    ``out_dir`` receives ``segmented``, ``bundle``, ``topic_tables`` and
+    ``mixtures`` (``table`` and text ``lines``)."""
+    out = out_dir or scratch_dir(spark, "article-topics")
+    params = params or tm.TrainingParams(max_iter=100, optimizer="online", profile="articles")
+    segmented = corpus_jobs.segment_articles(spark, base, f"{out}/segmented")
+    lines = read_text_corpus(spark, [f"{out}/segmented/keyed_corpus"]).select("line")
+    stopwords = inputs.stopwords(spark, base)
+    docs = terms.filter_tokens(corpus.parse_keyed_corpus(lines)[0], stopwords)
+    model, vocab, features, report = tm.train(docs, params)
+    tm.save_bundle(f"{out}/bundle", model, vocab, stopwords, report, inputs.lexicon(spark, base))
+    write_topic_weights(tm.local_model(model), f"{out}/bundle")
+    bundle = tm.load_bundle(spark, f"{out}/bundle")
+    write_topic_tables(bundle, f"{out}/topic_tables")
+
+    known = terms.count_vectors(docs, bundle.vocab).groupBy("doc_id").agg(F.sum("n").alias("n_terms"))
+    none = F.array_repeat(F.lit(0.0), params.k)
+    scored = segmented.select("doc_id", "app_id").join(tm.infer(bundle.model, features), "doc_id", "left").join(known, "doc_id", "left")
+    table = scored.select("doc_id", "app_id", F.coalesce("n_terms", F.lit(0)).alias("n_terms"), F.coalesce("theta", none).alias("theta"))
+    table.write.mode("overwrite").parquet(f"{out}/mixtures/table")
+    stored = spark.read.parquet(f"{out}/mixtures/table")
+    corpus.mixture_text_lines(stored).write.mode("overwrite").text(f"{out}/mixtures/lines")
+    return stored.withColumnRenamed("doc_id", "article_id")
+
+
 def model_round_trip(spark: SparkSession, base: str, bundle_path: str | None = None) -> DataFrame:
     """Save the fitted bundle, load it back and infer with both models."""
     f = fit(spark, base)

@@ -3,7 +3,10 @@ request log, and applying blocklist replacement requests."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topiclens.operators import blocklists, store
@@ -24,9 +27,20 @@ ARTICLE_SCHEMA = T.StructType(
 
 
 def read_articles(spark: SparkSession, path: str, ranges: int = 10, schema: T.StructType = ARTICLE_SCHEMA) -> DataFrame:
-    """The article store from Parquet with an explicit schema, split into
-    ``ranges`` contiguous article_id ranges (the split never changes rows)."""
-    return spark.read.schema(schema).parquet(path).repartitionByRange(ranges, "article_id")
+    """The article store from Parquet with an explicit schema, read in
+    ``ranges`` contiguous article_id ranges (the split never changes rows).
+
+    Each range is a scan of its own with the range as a pushed-down filter, so
+    files and row groups outside it are skipped and no text is shuffled."""
+    stored = spark.read.schema(schema).parquet(path)
+    low, high = stored.agg(F.min("article_id"), F.max("article_id")).first()
+    if low is None:
+        return stored
+    key = F.col("article_id")
+    starts = sorted({low + (high - low + 1) * i // ranges for i in range(1, ranges)} - {low})
+    first = stored.where((key < starts[0]) | key.isNull()) if starts else stored
+    others = [stored.where((key >= a) & (key < b) if b is not None else key >= a) for a, b in zip(starts, [*starts[1:], None])]
+    return reduce(DataFrame.unionAll, others, first)
 
 
 def read_articles_jdbc(

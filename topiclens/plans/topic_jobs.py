@@ -9,10 +9,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topiclens.functions.text import split_nonempty
+from topiclens.operators import blocklists
 from topiclens.operators import terms as term_ops
 from topiclens.operators import topics
 from topiclens.plans import inputs
-from topiclens.session import scratch_dir
+from topiclens.session import read_table, scratch_dir
 from topiclens.sources import corpus
 
 UTC = dt.timezone.utc
@@ -84,6 +86,25 @@ def recommend_keywords_summed(spark: SparkSession, base: str) -> DataFrame:
     return _recommend(spark, base, "sum")
 
 
+def refresh_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Articles whose recommended keywords change with the blocklist updates,
+    with both lists, so that only these need sending out again."""
+    terms, updates = read_table(spark, base, "blocked_terms"), read_table(spark, base, "blocklist_updates")
+    return topics.changed_keywords(
+        mixtures(spark, base), inputs.articles(spark, base, "article_id", "app_id"), topic_terms(spark, base),
+        blocklists.initial_lists(terms), blocklists.replace_blocklists(terms, updates),
+    )
+
+
+def editorial_keyword_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """Precision and recall, per app, of the recommended keywords against
+    those that editors gave the same articles."""
+    written = inputs.articles(spark, base, "article_id", "app_id", "keywords").select(
+        F.col("article_id").alias("doc_id"), "app_id", split_nonempty(F.col("keywords")).alias("keywords")
+    )
+    return topics.keyword_agreement(recommend_keywords(spark, base), written)
+
+
 def hot_topics(spark: SparkSession, base: str) -> DataFrame:
     """Topics ranked by the number of articles they dominate, labelled."""
     return topics.topic_heat(mixtures(spark, base), inputs.lda_topics(spark, base))

@@ -114,17 +114,17 @@ def parse_mixture_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataF
     line value that contributes nothing, with the first reason of malformed,
     wrong_length, out_of_range, conflict.
     """
-    parsed = _mixture_fields(lines.select(line_col).distinct(), line_col)
-    valid = parsed.where(F.col("reason").isNull())
-    # One shuffle on doc_id: distinct vectors per id decide conflicts.
-    per_id = valid.groupBy("doc_id").agg(
-        F.count_distinct("theta").alias("n_vectors"), F.first("theta").alias("theta")
+    # One shuffle on doc_id: an id has one vector if its smallest is its largest.
+    per_id = _mixture_fields(lines, line_col).where(F.col("reason").isNull()).groupBy("doc_id").agg(
+        F.min("theta").alias("theta"), F.max("theta").alias("other")
     )
-    mixtures = per_id.where(F.col("n_vectors") == 1).select("doc_id", "theta")
-    conflicted = per_id.where(F.col("n_vectors") > 1).select("doc_id")
+    mixtures = per_id.where(F.col("theta") == F.col("other")).select("doc_id", "theta")
+    conflicted = per_id.where(F.col("theta") != F.col("other")).select("doc_id")
+    parsed = _mixture_fields(lines.select(line_col).distinct(), line_col)
     invalid = parsed.where(F.col("reason").isNotNull()).select("line", "reason")
     conflicts = (
-        valid.join(conflicted, "doc_id", "left_semi")
+        parsed.where(F.col("reason").isNull())
+        .join(conflicted, "doc_id", "left_semi")
         .select("line", F.lit("conflict").alias("reason"))
     )
     return mixtures, invalid.unionByName(conflicts)
