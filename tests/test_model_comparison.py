@@ -32,7 +32,7 @@ def test_counts_of_topics_are_compared_on_hidden_tokens(spark):
     rows = [(i, [f"{'ab'[i % 2]}{w}" for w in rng.integers(0, 10, 30)]) for i in range(100)]
     rows += [(5, ["unseen"]), (10, []), (7, [])]
     docs = spark.createDataFrame(rows, "doc_id long, tokens array<string>")
-    settings = [tm.TrainingParams(k=2, max_iter=30), tm.TrainingParams(k=3, max_iter=5, optimizer="online")]
+    settings = [tm.TrainingParams(k=2, max_iter=30, doc_concentration=1.1, topic_concentration=1.1), tm.TrainingParams(k=3, max_iter=5, optimizer="online")]
     planted, other = tm.compare_topic_counts(docs, F.col("doc_id") % 5 == 0, settings).collect()
     training = Counter(t for i, tokens in rows if i % 5 for t in tokens)
     hidden = [t for i, tokens in rows if i % 5 == 0 for t in [t for t in tokens if t in training][1::2]]

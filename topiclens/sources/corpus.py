@@ -83,26 +83,23 @@ def parse_keyed_corpus(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
 
 
 def _mixture_fields(lines: DataFrame, line_col: str) -> DataFrame:
-    trimmed = trim_white_space(F.col(line_col))
-    shaped = trimmed.rlike(MIXTURE_LINE)
-    doc_id = parse_id(F.regexp_extract(trimmed, MIXTURE_LINE, 1))
-    raw = F.split(F.regexp_extract(trimmed, MIXTURE_LINE, 2), ",", -1)
-    all_decimal = F.forall(raw, lambda v: v.rlike(DECIMAL))
-    values = F.transform(raw, lambda v: v.cast("double"))
-    in_range = F.forall(
-        values, lambda v: (v >= 0) & ~F.isnan(v) & (v != float("inf"))
+    """``line, doc_id, theta, reason`` of each line. Every step reads columns
+    of the step before it, so that no text is matched or split twice."""
+    trimmed = lines.select(F.col(line_col).alias("line"), trim_white_space(F.col(line_col)).alias("text"))
+    parts = trimmed.select(
+        "line",
+        parse_id(F.regexp_extract("text", MIXTURE_LINE, 1)).alias("doc_id"),
+        F.split(F.regexp_extract("text", MIXTURE_LINE, 2), ",", -1).alias("raw"),
     )
-    reason = (
-        F.when(~shaped | doc_id.isNull() | ~all_decimal, "malformed")
-        .when(F.size(raw) != MIXTURE_WIDTH, "wrong_length")
-        .when(~in_range, "out_of_range")
-    )
-    return lines.select(
-        F.col(line_col).alias("line"),
-        doc_id.alias("doc_id"),
-        F.when(reason.isNull(), values).alias("theta"),
-        reason.alias("reason"),
+    # A share that is no decimal number gives null.
+    values = F.transform("raw", lambda v: F.when(v.rlike(DECIMAL), v.try_cast("double")))
+    checked = parts.select("line", "doc_id", values.alias("theta")).withColumn(
+        "reason",
+        F.when(F.col("doc_id").isNull() | F.col("theta").isNull() | F.exists("theta", lambda v: v.isNull()), "malformed")
+        .when(F.size("theta") != MIXTURE_WIDTH, "wrong_length")
+        .when(~F.forall("theta", lambda v: (v >= 0) & (v != float("inf"))), "out_of_range"),
     )
+    return checked.select("line", "doc_id", F.when(F.col("reason").isNull(), F.col("theta")).alias("theta"), "reason")
 
 
 def parse_mixture_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -115,7 +112,9 @@ def parse_mixture_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataF
     wrong_length, out_of_range, conflict.
     """
     # One shuffle on doc_id: an id has one vector if its smallest is its largest.
-    per_id = _mixture_fields(lines, line_col).where(F.col("reason").isNull()).groupBy("doc_id").agg(
+    # Rejected lines have none and drop out here; a filter before would be
+    # pushed down to the scan and parse every line again.
+    per_id = _mixture_fields(lines, line_col).groupBy("doc_id").agg(
         F.min("theta").alias("theta"), F.max("theta").alias("other")
     )
     mixtures = per_id.where(F.col("theta") == F.col("other")).select("doc_id", "theta")
