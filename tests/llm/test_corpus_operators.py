@@ -11,9 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import prose
 from llm_data import labelled_docs
 from topiclens.llm import decontaminate, jobs, mixing, ngram_join, sharding, token_counts, toxicity
 from topiclens.llm.components import connected_components
+from topiclens.llm.texts import fold_table
 from topiclens.session import read_table
 
 
@@ -140,6 +142,25 @@ def test_benchmark_passages(spark, odd_docs, tables):
     assert held and held <= {(r.doc_id, r.item_id) for r in decontaminate.benchmark_passages(stored, bench).collect()}
 
 
+def test_quotes_are_found_wherever_they_begin():
+    words, other = prose(21, 60).split(), prose(22, 400).split()
+    table = fold_table()
+    index = decontaminate.PassageIndex([(7, " ".join(words))], table)
+    inside = lambda part, i: " ".join(other[i : i + 20] + part + other[i + 20 : i + 40])
+    quotes = [inside(words[i : i + 13], i) for i in range(48)]
+    places = (0, *range(2, 11), 12)  # a single short word beyond the replaced one proves nothing
+    replaced = [inside(words[i : i + k] + ["another"] + words[i + k + 1 : i + 13], i) for i in range(48) for k in places]
+    sparse = [inside([other[-i] if i % n == n - 1 else w for i, w in enumerate(words)], n) for n in (10, 15)]
+    texts = quotes + replaced + sparse
+    assert {found[0] for found in index.search(texts, table)} == set(range(len(texts)))
+    laid = "\n".join(quotes)
+    for i, _, start, end, edits in index.search(quotes, table):
+        assert edits == 0 and " ".join(words[i : i + 13]) in laid[start:end] and end - start <= len(" ".join(words[i : i + 13])) + 6
+    # Short quotes are none, not even when the next text goes on with the passage.
+    assert not list(index.search([inside(words[i : i + 6], i) for i in range(48)], table))
+    assert not list(index.search([" ".join(words[:8]), " ".join(words[8:16])], table))
+
+
 def test_marginals_equal_all_taggings():
     rng = np.random.default_rng(0)
     odds, bond = np.exp(rng.normal(0, 1.5, 9)), 1.7

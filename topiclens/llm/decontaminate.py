@@ -13,18 +13,29 @@ from pyspark.sql import functions as F
 
 from topiclens.llm.texts import SPREAD, chunks, fold, fold_table, mix
 
-# Characters of a benchmark passage that are looked for as one, and the step
-# from one such window to the next.
-WINDOW = 100
-STEP = 50
-# Edits allowed for each character of a window.
-EDITS = 0.05
+# A region of a benchmark text counts from so many words on that span at least
+# SHORTEST characters, or from LONGEST characters on if its words are long. Any
+# 13 words hold such a region when one is replaced, be it the last, unless all
+# that is shared beyond it is one very short word.
+WORDS = 12
+SHORTEST = 40
+LONGEST = 100
+# Unbroken runs, as in scripts without spaces, count as words of this length.
+PIECE = 16
+# Edits allowed for each character of a region, enough for a replaced word, and
+# of a text too short for a region, where a replaced word asks something else.
+EDITS = 0.2
+SHORT_EDITS = 0.05
 # Length of the shared character runs.
 Q = 12
 # Benchmark characters that are searched for in one pass over the documents.
 BLOCK_CHARS = 8_000_000
 # Bits of the table that rules out most q-grams at once.
 FILTER_BITS = 23
+# Shared q-grams that are held at once.
+HITS = 1_000_000
+# Stands for more edits than any region allows.
+FAR = 1000
 
 
 def squeeze(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,35 +57,52 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
     return mix(eight[:-4] * SPREAD[2] + four[8:])
 
 
+def regions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest region that counts from each word of a squeezed text on:
+    its start, the end of its first word, the start of its last word, its end.
+    There are none if the text is shorter than that."""
+    letters = np.concatenate(([False], codes > 0, [False]))
+    edges = np.flatnonzero(letters[1:] != letters[:-1])
+    begin, length = edges[::2], edges[1::2] - edges[::2]
+    pieces = -(-length // PIECE)
+    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(begin, pieces) + number * PIECE
+    ends = np.minimum(starts + PIECE, np.repeat(begin + length, pieces))
+    last = np.maximum(np.arange(len(starts)) + WORDS - 1, np.searchsorted(ends, starts + SHORTEST))
+    last = np.minimum(last, np.searchsorted(ends, starts + LONGEST))
+    whole = last < len(ends)
+    return starts[whole], ends[whole], starts[last[whole]], ends[last[whole]]
+
+
 class PassageIndex:
-    """Windows of benchmark texts, indexed by their q-grams."""
+    """Benchmark texts end to end, indexed by their q-grams, and their regions."""
 
     def __init__(self, items: list[tuple[int, str]], table: np.ndarray):
-        codes, _, bounds = squeeze([text for _, text in items], table)
-        windows, owner = [], []
-        for (item, _), start, end in zip(items, bounds[:-1], bounds[1:] - 1):
-            last = max(end - WINDOW, start)
-            for begin in sorted({*range(start, last + 1, STEP), last}):
-                window = codes[begin : min(begin + WINDOW, end)]
-                if len(window) >= 2 * Q:
-                    windows.append(window)
-                    owner.append(item)
-        self.windows, self.owner = windows, np.array(owner, np.int64)
-        self.length = np.array([len(w) for w in windows], np.int64)
-        self.edits = (self.length * EDITS).astype(np.int64)
-        # An edit spoils at most Q of the q-grams, so this many must be left.
-        self.least = np.maximum(self.length - Q + 1 - Q * self.edits, 1)
-        grams = [qgrams(w) for w in windows]
-        self.window = np.repeat(np.arange(len(windows)), [len(g) for g in grams])
-        self.offset = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, np.int64)])
-        gram = np.concatenate(grams or [np.zeros(0, np.uint64)])
+        self.codes, _, bounds = squeeze([text for _, text in items], table)
+        parts, owner, offset = [np.zeros((5, 0), np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for (item, _), start, end in zip(items, bounds[:-1], bounds[1:]):
+            end -= end > start and self.codes[end - 1] == 0
+            if end - start < 2 * Q:
+                continue
+            found, share = np.stack(regions(self.codes[start:end])), EDITS
+            if not found.size:
+                found, share = np.array([[0], [end - start], [0], [end - start]]), SHORT_EDITS
+            edits = ((found[3] - found[0]) * share).astype(np.int64)
+            parts.append(np.vstack((found + start, edits)))
+            owner.append(np.full(len(edits), item, np.int64))
+            offset.append(np.arange(start, end - Q + 1))
+        self.start, self.head, self.tail, self.end, self.edits = np.concatenate(parts, axis=1)
+        self.owner, offset = np.concatenate(owner), np.concatenate(offset)
+        gram = qgrams(self.codes)[offset] if len(offset) else np.zeros(0, np.uint64)
         order = np.argsort(gram, kind="stable")
-        self.gram, self.window, self.offset = gram[order], self.window[order], self.offset[order]
+        self.gram, self.offset = gram[order], offset[order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.gram >> np.uint64(64 - FILTER_BITS)] = True
+        self.margin = int(self.edits.max(initial=0))
 
     def search(self, texts: list[str], table: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """Yield (text number, item_id, start, end, edits) for each window found."""
+        """Yield (text number, item_id, start, end, edits) for each run of
+        shared characters that lies in a region found."""
         codes, place, bounds = squeeze(texts, table)
         if len(codes) < Q or not len(self.gram):
             return
@@ -82,51 +110,77 @@ class PassageIndex:
         at = np.flatnonzero(self.filter[grams >> np.uint64(64 - FILTER_BITS)])
         low = np.searchsorted(self.gram, grams[at])
         count = np.searchsorted(self.gram, grams[at], "right") - low
-        at, low, count = at[count > 0], low[count > 0], count[count > 0]
-        if not len(at):
-            return
-        hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        window, diagonal = self.window[hit], np.repeat(at, count) - self.offset[hit]
-        # Bands are twice as wide as they are apart, so any run of edits stays in one.
-        width = int(WINDOW * EDITS) + 1
-        bands, shared = np.unique(window * (len(codes) + 2 * WINDOW) + (diagonal + WINDOW) // width, return_counts=True)
-        window, band = np.divmod(bands, len(codes) + 2 * WINDOW)
-        next_to = np.concatenate((np.diff(bands) == 1, [False]))
-        shared = shared + np.where(next_to, np.roll(shared, -1), 0)
-        kept = shared >= self.least[window]
-        window, first = window[kept], band[kept] * width - WINDOW
-        for start in range(0, len(window), 4096):
-            part = slice(start, start + 4096)
-            edits, end = self._align(codes, window[part], first[part], 2 * width)
-            for w, e, stop in zip(window[part], edits, end):
-                if e <= self.edits[w]:
-                    text = int(np.searchsorted(bounds, stop - 1, "right")) - 1
-                    begin = max(stop - self.length[w], bounds[text])
-                    yield text, int(self.owner[w]), int(place[begin]), int(place[stop - 1]) + 1, int(e)
-
-    def _align(self, codes, window, diagonal, width) -> tuple[np.ndarray, np.ndarray]:
-        """Fewest edits that turn each window into a piece of ``codes`` on its
-        diagonals, and where the piece ends. A window may begin and end on any
-        diagonal of the band."""
-        margin = int(WINDOW * EDITS)
-        lanes = np.arange(width + 2 * margin)
-        length = self.length[window]
-        pattern = np.zeros((len(window), WINDOW), np.uint32)
-        for row, w in enumerate(window):
-            pattern[row, : length[row]] = self.windows[w]
-        cost = np.zeros((len(window), len(lanes)), np.int64)
-        best = np.zeros_like(cost)
-        far = np.full((len(window), 1), WINDOW)
-        for i in range(int(length.max())):
-            position = diagonal[:, None] - margin + lanes + i
-            inside = (position >= 0) & (position < len(codes))
-            same = inside & (codes[np.clip(position, 0, len(codes) - 1)] == pattern[:, i, None])
-            step = np.minimum(cost + ~same, np.concatenate((cost[:, 1:], far), axis=1) + 1)
+        text = np.searchsorted(bounds, at, "right") - 1
+        kept = (count > 0) & (at + Q <= bounds[text + 1])
+        at, low, count = at[kept], low[kept], count[kept]
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(count) // HITS)) + 1):
+            offset = self.offset[_ranges(low[part], count[part])]
+            hit = np.repeat(at[part], count[part])
+            # Hits that follow each other on one diagonal are one run.
+            key = (hit - offset + len(self.codes)) * (len(codes) + 1) + hit
+            order = np.argsort(key)
+            first = np.flatnonzero(np.diff(key[order], prepend=-1) != 1)
+            last = np.append(first[1:], len(order))[: len(first)] - 1
+            begin, end, offset = hit[order[first]], hit[order[last]] + Q, offset[order[first]]
+            for start in range(0, len(begin), 4096):
+                one = slice(start, start + 4096)
+                text = np.searchsorted(bounds, begin[one], "right") - 1
+                item, edits = self._confirm(codes, begin[one], end[one], offset[one], bounds[text], bounds[text + 1])
+                for i in np.flatnonzero(edits <= self.margin):
+                    a, b = begin[start + i], end[start + i] - 1
+                    a, b = a + (codes[a] == 0), b - (codes[b] == 0)
+                    yield int(text[i]), int(item[i]), int(place[a]), int(place[b]) + 1, int(edits[i])
+
+    def _confirm(self, codes, begin, end, offset, low, high) -> tuple[np.ndarray, np.ndarray]:
+        """For each run the item it is from and the fewest edits of a region
+        around it that keeps to its allowed edits, FAR if none does."""
+        stop = offset + end - begin
+        before = self._extend(codes, begin - 1, offset - 1, -1, low, high)
+        after = self._extend(codes, end, stop, 1, low, high)
+        first = np.searchsorted(self.end, offset + Q)
+        around = np.maximum(np.searchsorted(self.start, stop - Q, "right") - first, 0)
+        region, run = _ranges(first, around), np.repeat(np.arange(len(begin)), around)
+        start, head, tail, end = (edge[region] for edge in (self.start, self.head, self.tail, self.end))
+        back = [before[run, np.maximum(offset[run] - edge, 0)] for edge in (start, head)]
+        on = [after[run, np.maximum(edge - stop[run], 0)] for edge in (end, tail)]
+        # Words may be replaced between shared ones; at the edges they are just missing.
+        held = (2 * (back[0] - back[1]) <= head - start) & (2 * (on[0] - on[1]) <= end - tail)
+        edits = back[0] + on[0]
+        fewest = np.full(len(begin), FAR)
+        np.minimum.at(fewest, run, np.where(held & (edits <= self.edits[region]), edits, FAR))
+        return self.owner[np.minimum(first, len(self.owner) - 1)], fewest
+
+    def _extend(self, codes, at, offset, way, low, high) -> np.ndarray:
+        """Banded alignment from the end of a run on, forwards or backwards:
+        the fewest edits for each number of benchmark characters, FAR where
+        they exceed what any region allows. Only the characters of ``codes``
+        from ``low`` to ``high`` take part."""
+        lanes = np.arange(-self.margin, self.margin + 1, dtype=np.int16)
+        reach = int((self.end - self.start).max())
+        found = np.full((len(at), reach + 1), FAR)
+        found[:, 0] = 0
+        cost = np.tile(np.where(lanes < 0, FAR, lanes).astype(np.int16), (len(at), 1))
+        row = np.arange(len(at))
+        for i in range(reach):
+            position = (at[row] + way * i)[:, None] + way * lanes
+            letter = self.codes.take(offset[row] + way * i, mode="clip")
+            same = codes.take(position, mode="clip") == letter[:, None]
+            same &= (position >= low[row, None]) & (position < high[row, None])
+            skipped = np.concatenate((cost[:, 1:], np.full((len(row), 1), FAR, np.int16)), axis=1) + np.int16(1)
+            step = np.minimum(cost + ~same, skipped)
             cost = np.minimum.accumulate(step - lanes, axis=1) + lanes  # skipped characters of the text
-            best = np.where((i == length - 1)[:, None], cost, best)
-        lane = best.argmin(axis=1)
-        end = np.clip(diagonal - margin + lane + length, 1, len(codes))
-        return best[np.arange(len(window)), lane], end
+            fewest = cost.min(axis=1)
+            near = fewest <= self.margin
+            row, cost = row[near], cost[near]
+            if not len(row):
+                break
+            found[row, i + 1] = fewest[near]
+        return found
+
+
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``first`` on, ``count`` of them, end to end."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -168,12 +222,14 @@ def _passages(text: Column, block: list[tuple[int, str]]) -> Column:
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every passage of ``benchmark(item_id, text)`` in ``docs(doc_id, text)``:
     ``doc_id``, ``item_id``, the character range it lies in and the fewest
-    edits among its windows.
+    edits among its regions.
 
     Texts are compared in lower case, with anything but letters and digits as
-    one space. A passage counts from one whole window of WINDOW characters on,
-    or the whole item if that is shorter, with at most EDITS edits a character.
-    Items of fewer than 2 * Q characters, null and empty texts match nothing.
+    one space. A passage counts from WORDS words in a row on, wherever they
+    begin, with at most EDITS edits a character, so some words may be replaced;
+    Q characters in a row must be shared.
+    A shorter item counts as a whole, with SHORT_EDITS. Items of fewer than 2 * Q characters, null and empty
+    texts match nothing.
     Large benchmarks are searched for in blocks, each against all documents.
     """
     found = [
