@@ -189,6 +189,17 @@ def test_toxicity_finds_spans_and_held_out_documents(spark, odd_docs):
     assert toxicity.train_field(docs, learnt.limit(0)).score(["zorkface"])[0][0] < 0.5
 
 
+def test_length_alone_is_not_toxic(spark):
+    docs, labels = labelled_docs(spark)
+    field = toxicity.train_field(docs, labels.where("doc_id % 5 <> 0"))
+    texts = [r.text for r in docs.join(labels, "doc_id").where("doc_id % 5 = 0 and toxic = 0").orderBy("doc_id").collect()]
+    long = " ".join(t for t, (score, _) in zip(texts, field.score(texts)) if score < 0.2)
+    long = " ".join([long] * (200_000 // len(long.split())))
+    (clean, spans), (marked, found) = field.score([long, f"{long} zorkface {long}"])
+    assert clean < 0.2 and not spans
+    assert marked >= 0.5 and len(found) == 1
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_token_counts_equal_the_library(spark, odd_docs, tmp_path, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)

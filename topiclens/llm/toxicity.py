@@ -17,6 +17,9 @@ from topiclens.llm.texts import chunks
 WORD = re.compile(r"[^\W\d_]+")
 # Word beginnings of these lengths are features beside the word itself.
 STEMS = (5, 6, 7)
+# Words in a row that are scored as one. A text scores as its worst such stretch,
+# so faint doubts about single words do not add up over a long clean text.
+STRETCH = 100
 # Labelled documents of each class that the field is fitted on, at most.
 SAMPLE = 1000
 # Strength of the Gaussian prior on weights, and the step of gradient ascent.
@@ -55,10 +58,11 @@ def _messages(odds: np.ndarray, first: np.ndarray, bond: float) -> np.ndarray:
     return out[: len(odds)]
 
 
-def marginals(odds: np.ndarray, lengths: np.ndarray, bond: float):
+def marginals(odds: np.ndarray, lengths: np.ndarray, bond: float, stretch: int | None = None):
     """Forward-backward over texts laid end to end. Returns the probability
     that each token is toxic, that it and the next one are, and for each text
-    the log probability that no token is."""
+    the log probability that no token is. With ``stretch`` the last is that of
+    the worst so many tokens in a row, given the text up to their end."""
     document = np.repeat(np.arange(len(lengths)), lengths)
     if not len(odds):
         return odds, odds, np.zeros(len(lengths))
@@ -69,7 +73,13 @@ def marginals(odds: np.ndarray, lengths: np.ndarray, bond: float):
     toxic = before * after / (1 + before * after)
     onward = np.where(last, 0, np.roll(odds * after, -1))
     both = before * bond * onward / (1 + before + onward + before * bond * onward)
-    clean = -np.bincount(document, np.log1p(before), len(lengths))
+    if stretch is None:
+        return toxic, both, -np.bincount(document, np.log1p(before), len(lengths))
+    upto = np.concatenate(([0.0], np.cumsum(np.log1p(before))))
+    place = np.arange(len(odds))
+    begin = np.maximum(place - stretch + 1, np.repeat(np.cumsum(lengths) - lengths, lengths))
+    clean = np.zeros(len(lengths))
+    np.minimum.at(clean, document, upto[begin] - upto[1:])
     return toxic, both, clean
 
 
@@ -81,8 +91,8 @@ class ToxicityField:
         self.weights, self.bias, self.bond = weights, bias, bond
 
     def score(self, texts: list[str]) -> list[tuple[float, list[tuple[int, int]]]]:
-        """For each text the probability that it holds a toxic token, and the
-        (start, end) offsets of the spans tagged toxic."""
+        """For each text the probability that its worst stretch holds a toxic
+        token, and the (start, end) offsets of the spans tagged toxic."""
         known: dict[str, float] = {}
         get = self.weights.get
         results = []
@@ -95,7 +105,7 @@ class ToxicityField:
                 known[word] = sum([get(f, 0.0) for f in features(word)])
             lengths = np.array([len(w) for w in words])
             logits = np.fromiter((known[w] for text in words for w in text), float, lengths.sum()) + self.bias
-            toxic, _, clean = marginals(np.exp(logits), lengths, self.bond)
+            toxic, _, clean = marginals(np.exp(logits), lengths, self.bond, STRETCH)
             flagged = np.split(toxic >= 0.5, np.cumsum(lengths)[:-1])
             for text, score, flags in zip(part, -np.expm1(clean), flagged):
                 results.append((float(score), _spans(text, flags) if flags.any() else []))
@@ -191,8 +201,9 @@ def train_field(docs: DataFrame, labels: DataFrame) -> ToxicityField:
 
 
 def toxicity(text: Column, field: ToxicityField) -> Column:
-    """Struct of ``score``, the probability that ``text`` holds a toxic word,
-    and ``spans``, the (start, end) character offsets of what is tagged.
+    """Struct of ``score``, the probability that the worst STRETCH words in a
+    row of ``text`` hold a toxic one, and ``spans``, the (start, end) character
+    offsets of what is tagged.
 
     Every word of every text takes part. Null and empty texts hold none and
     score 0.
