@@ -89,7 +89,7 @@ def test_new_article_recommendations_follow_their_laws(spark, base):
 
 
 def test_stream_recommend_equals_batch_recommendation(spark, base, tmp_path):
-    from conftest import rows_of_spark
+    from comparing import rows_of_spark
     from pyspark.sql import functions as F
 
     from topiclens.operators import store

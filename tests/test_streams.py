@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 from topiclens.operators import store
 from topiclens.plans import service_jobs
 from topiclens.session import read_table

@@ -159,7 +159,7 @@ def test_join_segmentation_equals_broadcast_segmentation(spark, small_tables):
 
 
 def test_jobs_give_the_same_rows_beyond_the_lexicon_bound(spark, small_tables, monkeypatch):
-    from conftest import rows_of_spark
+    from comparing import rows_of_spark
     from topiclens.functions import segment
     from topiclens.plans import corpus_jobs
 
