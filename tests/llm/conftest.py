@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
 
-DOCUMENTS = "doc_id long, text string, source string, size int, node string"
-
+from llm_data import prose
 
-def prose(seed: int, words: int) -> str:
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choice("aeioubdfgklmnprst") for _ in range(rng.randint(2, 8))) for _ in range(words))
+DOCUMENTS = "doc_id long, text string, source string, size int, node string"
 
 
 @pytest.fixture(scope="session")

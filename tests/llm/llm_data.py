@@ -1,10 +1,15 @@
-"""Labelled documents made up for the toxicity tests: an invented insult marks
-the toxic ones."""
+"""Texts made up for the tests."""
 
 import random
 
 
+def prose(seed: int, words: int) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choice("aeioubdfgklmnprst") for _ in range(rng.randint(2, 8))) for _ in range(words))
+
+
 def labelled_docs(spark, n: int = 400):
+    """Labelled documents, of which an invented insult marks the toxic ones."""
     rng = random.Random(5)
     words = ["".join(rng.choice("abdeiklmnorstu") for _ in range(5)) for _ in range(300)]
     docs, labels = [], []

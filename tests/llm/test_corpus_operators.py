@@ -11,8 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import prose
-from llm_data import labelled_docs
+from llm_data import labelled_docs, prose
 from topiclens.llm import decontaminate, jobs, mixing, ngram_join, sharding, token_counts, toxicity
 from topiclens.llm.components import connected_components
 from topiclens.llm.texts import fold_table
