@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.llm.decontaminate import benchmark_passages
+from topiclens.llm.fill_middle import fill_middle, framed, text_digests
 from topiclens.llm.html_text import visible_text
+from topiclens.llm.licenses import licenses
 from topiclens.llm.mixing import mix_sources
 from topiclens.llm.ngram_join import ngram_links
 from topiclens.llm.sharding import document_bytes, number_slots, shard_documents
+from topiclens.llm.tables import stored
 from topiclens.llm.token_counts import count_tokens
 from topiclens.llm.toxicity import toxicity, train_field
 from topiclens.llm.url_filter import judge_urls
 from topiclens.llm.vector_join import vector_links
 from topiclens.llm.warc import read_archive, resolve_revisits, write_archive
+from topiclens.llm.whitening import whiten
 from topiclens.session import read_table, scratch_dir, spread
 
 
@@ -29,6 +33,14 @@ URL_RULES = {
     "net/fr/": "block",
 }
 
+# Phrases that name a licence, whatever the signature rules find.
+LICENSE_PHRASES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
+
 
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all documents whose labels are kept for testing."""
@@ -110,3 +122,44 @@ def render_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visible text of every page."""
     pages = spread(read_table(spark, base_dir, "pages").select("page_id", "html"))
     return pages.select("page_id", visible_text(F.col("html")).alias("text"))
+
+
+def whiten_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight whitened principal components of every embedding whose entries
+    are all finite, on a grid of 1024 steps a unit. ``deviation`` is null where
+    it exceeds a long."""
+    known = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    # Entries beyond the grid's range count as its edge.
+    edge = float(1 << 40)
+    place = lambda c: F.floor(F.greatest(F.lit(-edge), F.least(F.lit(edge), c.cast("double") * 1024))) + 100_000
+    grid = read_table(spark, base_dir, "embeddings").where(known).select(F.col("vec_id").alias("id"), F.transform("embedding", place).alias("vec"))
+    return whiten(grid).withColumn("deviation", F.expr("try_cast(deviation as bigint)")).withColumnRenamed("id", "vec_id")
+
+
+def scan_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that each document names, and where its licence phrases stand.
+    ``score`` is the weight of the surest sign."""
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    docs = spread(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    found = docs.select("doc_id", licenses(F.col("text"), LICENSE_PHRASES).alias("found")).select("doc_id", "found.*")
+    weights = F.concat("phrases.weight", "signatures.weight", F.array(F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.start").cast("bigint").alias("first_word"), F.array_max("phrases.start").cast("bigint").alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "signatures.label")).alias("labels"),
+        F.array_max(weights).alias("score"), "signatures",
+    )
+
+
+def rearrange_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rearrange half of all documents for filling in a middle; digests of what
+    comes out and of the original text rebuilt from it."""
+    docs = spread(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    rows = fill_middle(stored(framed(docs), "text-frames"))
+    return rows.select("doc_id", "n", "form", "arranged.*").select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", text_digests("frames", "form").alias("digest")
+    ).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.col("digest.output").alias("output_sha256"), F.col("digest.restored").alias("restored_sha256"),
+    )
