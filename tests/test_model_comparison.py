@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from topiclens.operators import neighbors, terms
+from topiclens.operators import nearest, neighbors, terms
 from topiclens.operators import topic_model as tm
 from topiclens.plans import corpus_jobs, model_jobs, neighbor_jobs
 from topiclens.sources import corpus
@@ -70,7 +70,7 @@ def test_rebuilt_topics_follow_their_laws(spark, small_tables, tmp_path):
 def test_a_batch_is_searched_for_in_the_archive_only(spark, older):
     rng = np.random.default_rng(5)
     rows = [(i, [int(x) for x in v], i >= older) for i, v in enumerate(rng.integers(0, 30, (older + 70, 3)))]
-    found = neighbors.knn_exact(spark.createDataFrame(rows, POINTS), 5, batch=F.col("fresh")).collect()
+    found = nearest.knn_exact(spark.createDataFrame(rows, POINTS), 5, batch=F.col("fresh")).collect()
     want = set()
     for i, q, fresh in rows:
         near = sorted((sum((a - b) ** 2 for a, b in zip(q, p)), j) for j, p, new in rows if not new)[:5] if fresh else []

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from topiclens.functions.vectors import morton_key
-from topiclens.operators import blocklists
+from topiclens.operators import blocklists, nearest
 from topiclens.operators import neighbors as nn
 from topiclens.operators import topics
 
@@ -101,7 +102,7 @@ def test_exact_search_equals_brute_force_with_ties_and_groups(spark, exclude_sel
     points.append((300, points[0][1], points[0][2]))  # an exact duplicate vector
     points.append((301, [99999] * 6, 3 if grouped else 0))  # a lone outlier
     df = spark.createDataFrame(points, "id long, vec array<bigint>, g int")
-    got_df = nn.knn_exact(df, 5, group=["g"] if grouped else None, exclude_self=exclude_self)
+    got_df = nearest.knn_exact(df, 5, group=["g"] if grouped else None, exclude_self=exclude_self)
     got = {}
     for r in got_df.collect():
         got.setdefault(r.query_id, []).append((r.rank, r.doc_id, r.d2))
@@ -110,17 +111,53 @@ def test_exact_search_equals_brute_force_with_ties_and_groups(spark, exclude_sel
 
 
 def test_exact_search_splits_hot_cells_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr(nn, "BLOCK", 16)
+    monkeypatch.setattr(nearest, "BLOCK", 16)
     rnd = random.Random(9)
     points = [(i, [rnd.randrange(0, 3000) for _ in range(4)], 0) for i in range(200)]
     df = spark.createDataFrame(points, "id long, vec array<bigint>, g int")
     got = {}
-    for r in nn.knn_exact(df.drop("g"), 3).collect():
+    for r in nearest.knn_exact(df.drop("g"), 3).collect():
         got.setdefault(r.query_id, []).append((r.rank, r.doc_id, r.d2))
     got = {q: [(d, e) for _, d, e in sorted(v)] for q, v in got.items()}
     assert got == brute(points, 3)
 
 
+@pytest.mark.parametrize("grouped", [False, True])
+def test_searches_down_a_tree_equal_brute_force(spark, monkeypatch, grouped):
+    for name, value in {"CELL": 15, "FAN": 3, "BLOCK": 16}.items():
+        monkeypatch.setattr(nearest, name, value)
+    rnd = random.Random(2)
+    centres = [[rnd.randrange(0, 90_000) for _ in range(4)] for _ in range(12)]
+    vectors = [[x + rnd.randrange(-900, 900) for x in rnd.choice(centres)] for _ in range(500)]
+    vectors += [centres[0]] * 60 + [[-(10**6)] * 4]  # many copies, and a lone point
+    points = [(i, v, (0 if i % 3 else i % 25) if grouped else 0) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(points, "id long, vec array<bigint>, g int")
+    found = {}
+    for r in nearest.knn_exact(frame, 4, group=["g"] if grouped else None, exclude_self=True).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.doc_id, r.d2))
+    assert found == {q: near for q, near in brute(points, 4, True, "g" if grouped else None).items() if near}
+
+
+def test_a_tree_skips_most_of_a_clustered_table():
+    rng = np.random.default_rng(0)
+    points = (rng.integers(0, 10**5, (400, 20))[rng.integers(0, 400, 40_000)] + rng.integers(-500, 500, (40_000, 20))).astype(np.int64)
+    shares = []
+    for pivots in (40, 400):
+        tree = nearest.PivotTree(points[:pivots])
+        path, away = tree.place(points)
+        for node in np.unique(path[:, 1:]):
+            own = away[path == node]
+            tree.near[node], tree.far[node] = own.min(), own.max()
+        queries, bound = points[-300:], np.full(300, 20 * 500**2)
+        row, node = tree.reached(queries, bound, np.full(300, tree.depth))
+        sizes = dict(zip(*np.unique(path[:, -1], return_counts=True)))
+        shares.append(sum(sizes.get(n, 0) for n in node) / len(queries) / len(points))
+        for q in range(0, 300, 25):  # no point within the bound is lost
+            close = ((points - queries[q]) ** 2).sum(1) <= bound[q]
+            assert set(path[close, -1]) <= set(node[row == q])
+    assert shares[1] < shares[0] / 3 < 0.1
+
+
 def test_approximate_search_returns_real_points_at_exact_distance(spark):
     rnd = random.Random(3)
     points = [(i, [rnd.randrange(0, 100000) for _ in range(5)], 0) for i in range(400)]

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.operators import articles as art
-from topiclens.operators import neighbors as nn
 from topiclens.operators import terms, topics
 from topiclens.operators import topic_model as tm
+from topiclens.operators.nearest import knn_between
 from topiclens.operators.store import file_state
 from topiclens.functions.vectors import scaled
 from topiclens.plans import corpus_jobs, inputs, topic_jobs
@@ -222,7 +222,7 @@ def recommend_for_articles(
         known = mixtures.where(F.exists("theta", lambda x: x != 0))
         return known.select(F.col("doc_id").alias("id"), scaled(F.col("theta")).alias("vec"))
 
-    related = nn.knn_between(points(theta), points(archive), k_related)
+    related = knn_between(points(theta), points(archive), k_related)
     kw = keywords.groupBy("doc_id").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("rank", "term")))["term"], ",").alias("keywords")
     )
