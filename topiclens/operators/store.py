@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.sources.messages import TEXT_FIELDS
+from topiclens.sources.messages import TEXT_FIELDS, decode_fields, distinct_messages
 
 STORE_COLUMNS = ["article_id", "app_id", *TEXT_FIELDS]
 APPENDED_COLUMNS = [*STORE_COLUMNS, "msg_id"]
@@ -67,22 +67,27 @@ def first_writes(
     so a hot id costs one row per partition), then matched back on the
     unique msg_id. Against an article that an earlier batch appended
     (``stored``), a message wins only if it is the earlier one.
+
+    Both tables are looked up for the ids of ``accepted`` only, and files and
+    row groups outside their range are not read.
     """
-    marked = accepted.join(
-        known_ids.select("article_id").distinct().withColumn("_known", F.lit(True)), "article_id", "left"
-    )
+    span = accepted.agg(F.min("article_id").alias("low"), F.max("article_id").alias("high")).first()
+    ids = accepted.select("article_id")
+
+    def looked_up(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("article_id").between(F.lit(span.low), F.lit(span.high))).join(ids, "article_id", "left_semi")
+
+    known = looked_up(known_ids.select("article_id")).distinct().withColumn("_known", F.lit(True))
+    marked = accepted.join(known, "article_id", "left")
     order = F.struct("received_at", "msg_id")
     if stored is not None:
-        # Only the few ids of this batch are looked up in what is stored.
-        earlier = stored.join(accepted.select("article_id"), "article_id", "left_semi").groupBy("article_id")
+        earlier = looked_up(stored.select("article_id", "received_at", "msg_id")).groupBy("article_id")
         marked = marked.join(earlier.agg(F.min(order).alias("_earlier")), "article_id", "left")
         first = F.col("_earlier").isNull() | (order < F.col("_earlier"))
     else:
         first = F.lit(True)
     fresh = marked.where(F.col("_known").isNull() & first)
-    winners = fresh.groupBy("article_id").agg(
-        F.min(F.struct("received_at", "msg_id"))["msg_id"].alias("msg_id")
-    ).select("msg_id", F.lit(True).alias("_wins"))
+    winners = fresh.groupBy("article_id").agg(F.min(order)["msg_id"].alias("msg_id")).select("msg_id", F.lit(True).alias("_wins"))
     checked = marked.join(winners, "msg_id", "left")
     appended = checked.where(F.col("_wins")).select(
         "article_id", "app_id", *[F.coalesce(c, F.lit("")).alias(c) for c in TEXT_FIELDS], "msg_id", "route", "received_at"
@@ -102,6 +107,7 @@ def ingest_batch(
     store_dir: str,
     log: DataFrame,
     batch_id: int | None = None,
+    redelivered: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Append the first writes of one batch of the request log to the store.
 
@@ -109,20 +115,20 @@ def ingest_batch(
     rejects of earlier batches are read from ``store_dir``. Messages already
     checked by an earlier batch are skipped, so redelivered rows add nothing,
     and this batch's folders are overwritten, so a replay adds nothing. Without
-    a ``batch_id`` the log becomes a new batch after those in the store.
-    Returns this batch's (appended, rejects) as written.
+    a ``batch_id`` the log becomes a new batch after those in the store. With
+    ``redelivered`` false the log holds each message once and none of earlier
+    batches. Returns this batch's (appended, rejects) as written.
     """
-    from topiclens.sources.messages import decode_fields, distinct_messages
-
     appended_root, rejects_root = f"{store_dir}/appended", f"{store_dir}/rejects"
     if batch_id is None:  # rejects are written last: with them a batch is complete
         batch_id = max(complete_batches(spark, rejects_root), default=-1) + 1
     prior_app = read_parts(spark, appended_root, batch_id)
-    prior_rej = read_parts(spark, rejects_root, batch_id)
-    msgs = distinct_messages(log)
-    for prior in (prior_app, prior_rej):
-        if prior is not None:
-            msgs = msgs.join(prior.select("msg_id"), "msg_id", "left_anti")
+    msgs = log
+    if redelivered:
+        msgs = distinct_messages(log)
+        for prior in (prior_app, read_parts(spark, rejects_root, batch_id)):
+            if prior is not None:
+                msgs = msgs.join(prior.select("msg_id").join(log.select("msg_id"), "msg_id", "left_semi"), "msg_id", "left_anti")
     # Both outputs below come from one decode of the batch.
     decoded = decode_fields(msgs).persist(StorageLevel.MEMORY_AND_DISK)
     bad = decoded.where(F.col("reason").isNotNull()).select(

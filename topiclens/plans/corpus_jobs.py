@@ -143,7 +143,9 @@ def prepare_keyword_corpus(spark: SparkSession, base: str, out_dir: str | None =
     out = out_dir or scratch_dir(spark, "keyword-corpus")
     _keyword_corpus(spark, base).write.mode("overwrite").parquet(f"{out}/tokens")
     stored = spark.read.parquet(f"{out}/tokens")
-    stored.select(F.array_join("tokens", " ").alias("value")).write.mode("overwrite").text(f"{out}/lines")
+    # Keywords may hold line breaks, which would cut an article's line.
+    line = F.translate(F.array_join("tokens", " "), "\r\n", "  ")
+    stored.select(line.alias("value")).write.mode("overwrite").text(f"{out}/lines")
     return stored
 
 

@@ -10,7 +10,7 @@ needed columns and never shuffles except to deduplicate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topiclens.functions.text import trim_white_space
@@ -159,9 +159,13 @@ def label_topics(topic_terms: DataFrame) -> DataFrame:
 
 
 def vocabulary_lines(vocab: DataFrame) -> DataFrame:
-    """The ``(term,id)`` text form of a vocabulary, one line per entry."""
+    """The ``(term,id)`` text form of a vocabulary, one line per entry. Line
+    breaks in terms are written as ``\\n`` and ``\\r``, backslashes doubled."""
+    term = F.col("term")
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        term = F.replace(term, F.lit(plain), F.lit(escaped))
     return vocab.select(
-        F.concat(F.lit("("), "term", F.lit(","), F.col("term_id").cast("string"), F.lit(")")).alias("value")
+        F.concat(F.lit("("), term, F.lit(","), F.col("term_id").cast("string"), F.lit(")")).alias("value")
     )
 
 
@@ -169,10 +173,13 @@ def parse_vocabulary_lines(lines: DataFrame, line_col: str = "value") -> DataFra
     """Read ``(term,id)`` lines back: the id follows the last comma before the
     final ')', the term is everything between the first '(' and that comma."""
     pattern = r"(?s)^\((.*),([0-9]+)\)\z"
-    return lines.select(
-        F.regexp_extract(line_col, pattern, 2).cast("int").alias("term_id"),
-        F.regexp_extract(line_col, pattern, 1).alias("term"),
-    )
+
+    def unescaped(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    # Between doubled backslashes every other one belongs to a line break.
+    parts = F.transform(F.split(F.regexp_extract(line_col, pattern, 1), r"\\\\"), unescaped)
+    return lines.select(F.regexp_extract(line_col, pattern, 2).cast("int").alias("term_id"), F.array_join(parts, "\\").alias("term"))
 
 
 def write_vocabulary_text(vocab: DataFrame, path: str) -> None:
