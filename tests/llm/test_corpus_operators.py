@@ -160,6 +160,35 @@ def test_quotes_are_found_wherever_they_begin():
     assert not list(index.search([" ".join(words[:8]), " ".join(words[8:16])], table))
 
 
+def test_evenly_spread_edits_and_short_items():
+    table, words, other = fold_table(), prose(31, 50), prose(32, 60)
+    index = decontaminate.PassageIndex([(1, words), (2, "What is two plus two?"), (3, "x"), (4, "What is two plus two, and three?")], table)
+    changed = ["".join("#q"[i % 2] if i % 12 == k else c for i, c in enumerate(words)) for k in range(12)]
+    texts = [f"{other} {c} {other}" for c in changed]
+    assert {(n, item) for n, item, *_ in index.search(texts, table)} == {(n, 1) for n in range(12)}
+    # Few characters prove something only as the whole of a document.
+    short = ["- what IS\ntwo plus two", f"what is two plus two {other}", "X!", "x y", "", f"{other} what is two plus two and three"]
+    assert {(n, item, b - a) for n, item, a, b, _ in index.search(short, table) if item != 4} == {(0, 2, 20), (2, 3, 1)}
+    assert {n for n, item, *_ in index.search(short, table) if item == 4} == {5}
+
+
+def test_counting_never_rules_out_what_aligns(monkeypatch):
+    """Passages with few enough edits are found exactly as by aligning at every shared run."""
+    rng, table = np.random.default_rng(8), fold_table()
+    items = [(i, prose(40 + i, 40)) for i in range(6)]
+    texts = []
+    for _ in range(120):
+        text = list(items[rng.integers(6)][1][rng.integers(0, 60) :])
+        for place in rng.integers(0, len(text), int(len(text) * rng.uniform(0, 0.07))):
+            text[place] = rng.choice(["", "z", text[place] + "k"])
+        texts.append(f"{prose(int(rng.integers(99, 999)), 20)} {''.join(text)}")
+    found = {(n, item) for n, item, *_ in decontaminate.PassageIndex(items, table).search(texts, table)}
+    monkeypatch.setattr(decontaminate.PassageIndex, "_crowded", lambda self, hit, offset, shift: np.ones(len(hit), bool))
+    index = decontaminate.PassageIndex(items, table)
+    index.least[:] = 0
+    assert found == {(n, item) for n, item, *_ in index.search(texts, table)} and len(found) >= 110
+
+
 def test_marginals_equal_all_taggings():
     rng = np.random.default_rng(0)
     odds, bond = np.exp(rng.normal(0, 1.5, 9)), 1.7

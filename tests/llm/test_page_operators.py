@@ -59,13 +59,47 @@ def test_names_split_into_their_likeliest_words():
         ("a<div hidden>no</div><i style='display: none'>no</i><script>if (a</b>c)</script><b>c</b>", "ac"),
         ("<pre>\n a\n  b</pre>x < y <!-- no --> z", " a\n  b\n\nx < y z"),
         ("<p title='a>b hidden'>kept", "kept"),
+        ("<a title=it's>Hello there, don't go</a> end", "Hello there, don't go end"),
+        ("<p class=\"a\"\">shown</p>", "shown"),
+        ("<p data-style='display:none'>kept</p><p style='color:red; DISPLAY : none'>no</p>", "kept"),
+        ("<p style='visibility:hidden'>no <b style='visibility:visible'>yes</b> no</p>", "yes"),
+        ("<p aria-hidden=true>kept<input type=text value='a b'><input type=hidden value=no></p>", "kept a b"),
+        ("<ol start=5><li>a<li value=9>b<li>c</ol>", "5. a\n9. b\n10. c"),
+        ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+        ("<table><tr><td colspan=2 rowspan=2>a<td>b<tr><td>c</table>", "a    b\n     c"),
     ],
 )
 def test_rendering(html, text):
     assert html_text.render(html) == text
 
 
+def page_of(rng, depth, shown=True):
+    """A made-up piece of a page and the words that a reader sees of it."""
+    html, words = "", []
+    for _ in range(rng.integers(1, 4)):
+        word = f"w{rng.integers(10**9)}"
+        html += f" {word} "
+        words += [word] * shown
+        if depth:
+            style, inner = [("", shown), (" hidden", None), (" style='visibility:hidden'", False), (" style=\"visibility: visible\"", True), (" title=\"it's > hidden\"", shown)][rng.integers(5)]
+            tag = rng.choice(["div", "b", "ul", "section", "span", "blockquote"])
+            part, seen = page_of(rng, depth - 1, bool(inner))
+            html += f"<{tag}{style}>{part}</{tag}>"
+            words += [] if inner is None else seen
+    return html, words
+
+
+def test_generated_pages_keep_all_visible_words():
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        html, words = page_of(rng, int(rng.integers(0, 5)))
+        assert html_text.render(html).split() == words, html
+        nested = "<div>" * 250 + html + "</div>" * 250 + "<p>after"
+        assert html_text.render(nested).split() == [*words, "after"]
+
+
 def test_rendering_deep_and_broken_pages(spark):
+    assert html_text.render("<div>" * 250 + "<div hidden>no<div>no</div></div><p>a</p>b<p hidden>" + "<i>no</i>" * 9) == "a\nb"
     assert html_text.render("<div>" * 20_000 + "deep") == "deep"
     assert html_text.render("<table>" * 500 + "in").strip() == "in"
     row = spark.createDataFrame([(None,), ("</p></td>x",)], "html string").select(html_text.visible_text(F.col("html")).alias("t")).collect()

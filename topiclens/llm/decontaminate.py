@@ -26,8 +26,18 @@ PIECE = 16
 # of a text too short for a region, where a replaced word asks something else.
 EDITS = 0.2
 SHORT_EDITS = 0.05
-# Length of the shared character runs.
-Q = 12
+# Length of the shared character runs that are counted.
+Q = 8
+# A run of c edited characters spoils c + Q - 1 of the Q-grams around it. A region
+# may lose this share of its length to them, as much as when every twelfth
+# character is replaced; with fewer shared Q-grams left it is given up unaligned.
+SPOILT = 0.65
+# Items of fewer characters must be the whole text of a document.
+LEAST = 24
+# Longer than any region with its edits: its Q-grams lie in two such stretches.
+STRETCH = 160
+# Bits of the table that counts shared Q-grams by diagonal band and stretch.
+CELL_BITS = 20
 # Benchmark characters that are searched for in one pass over the documents.
 BLOCK_CHARS = 8_000_000
 # Bits of the table that rules out most q-grams at once.
@@ -53,8 +63,7 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
     letters = mix((codes.astype(np.uint64) + np.uint64(1)) * SPREAD[0])
     pair = letters[:-1] * SPREAD[2] + letters[1:]
     four = pair[:-2] * SPREAD[3] + pair[2:]
-    eight = four[:-4] * SPREAD[1] + four[4:]
-    return mix(eight[:-4] * SPREAD[2] + four[8:])
+    return mix(four[:-4] * SPREAD[1] + four[4:])
 
 
 def regions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -79,19 +88,34 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]], table: np.ndarray):
         self.codes, _, bounds = squeeze([text for _, text in items], table)
-        parts, owner, offset = [np.zeros((5, 0), np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        parts, owner, offset = [np.zeros((6, 0), np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        self.whole: dict[bytes, list[int]] = {}
         for (item, _), start, end in zip(items, bounds[:-1], bounds[1:]):
             end -= end > start and self.codes[end - 1] == 0
-            if end - start < 2 * Q:
+            start += end > start and self.codes[start] == 0
+            if end - start < LEAST:
+                if end > start:
+                    self.whole.setdefault(self.codes[start:end].tobytes(), []).append(item)
                 continue
             found, share = np.stack(regions(self.codes[start:end])), EDITS
+            length = found[3] - found[0]
+            spoilt = length * SPOILT
             if not found.size:
-                found, share = np.array([[0], [end - start], [0], [end - start]]), SHORT_EDITS
-            edits = ((found[3] - found[0]) * share).astype(np.int64)
-            parts.append(np.vstack((found + start, edits)))
+                found, share, length = np.array([[0], [end - start], [0], [end - start]]), SHORT_EDITS, np.array([end - start])
+                spoilt = (length * share).astype(np.int64) * Q
+            edits = (length * share).astype(np.int64)
+            least = np.maximum(length - Q + 1 - spoilt.astype(np.int64), 1)
+            parts.append(np.vstack((found + start, edits, least)))
             owner.append(np.full(len(edits), item, np.int64))
             offset.append(np.arange(start, end - Q + 1))
-        self.start, self.head, self.tail, self.end, self.edits = np.concatenate(parts, axis=1)
+        self.start, self.head, self.tail, self.end, self.edits, least = np.concatenate(parts, axis=1)
+        # For each place in the benchmark the fewest shared Q-grams that any region over it asks for.
+        self.least = np.full(len(self.codes), FAR)
+        spans = self.end - self.start
+        np.minimum.at(self.least, _ranges(self.start, spans), np.repeat(least, spans))
+        # And how far apart they can lie in the benchmark.
+        self.reach = np.zeros(len(self.codes), np.int64)
+        np.maximum.at(self.reach, _ranges(self.start, spans), np.repeat(spans - Q, spans))
         self.owner, offset = np.concatenate(owner), np.concatenate(offset)
         gram = qgrams(self.codes)[offset] if len(offset) else np.zeros(0, np.uint64)
         order = np.argsort(gram, kind="stable")
@@ -104,6 +128,11 @@ class PassageIndex:
         """Yield (text number, item_id, start, end, edits) for each run of
         shared characters that lies in a region found."""
         codes, place, bounds = squeeze(texts, table)
+        for number in np.flatnonzero(np.diff(bounds) <= LEAST + 2) if self.whole else []:
+            own = np.flatnonzero(codes[bounds[number] : bounds[number + 1]]) + bounds[number]
+            if len(own):
+                for item in self.whole.get(codes[own[0] : own[-1] + 1].tobytes(), []):
+                    yield int(number), item, int(place[own[0]]), int(place[own[-1]]) + 1, 0
         if len(codes) < Q or not len(self.gram):
             return
         grams = qgrams(codes)
@@ -113,9 +142,19 @@ class PassageIndex:
         text = np.searchsorted(bounds, at, "right") - 1
         kept = (count > 0) & (at + Q <= bounds[text + 1])
         at, low, count = at[kept], low[kept], count[kept]
-        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(count) // HITS)) + 1):
-            offset = self.offset[_ranges(low[part], count[part])]
-            hit = np.repeat(at[part], count[part])
+        parts = np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(count) // HITS)) + 1)
+        shared = lambda part: (np.repeat(at[part], count[part]), self.offset[_ranges(low[part], count[part])])
+        bands = [np.zeros(1 << CELL_BITS, np.int64), np.zeros(1 << CELL_BITS, np.int64)]
+        for part in parts:
+            for counts, cell in zip(bands, self._cells(*shared(part))):
+                counts += np.bincount(cell(0), minlength=len(counts))
+        for part in parts:
+            hit, offset = shared(part)
+            near = [counts[cell(-1)] + counts[cell(0)] + counts[cell(1)] for counts, cell in zip(bands, self._cells(hit, offset))]
+            kept = np.maximum(*near) >= self.least[offset]
+            hit, offset = hit[kept], offset[kept]
+            kept = self._crowded(hit, offset, 0) | self._crowded(hit, offset, max(self.margin, 1))
+            hit, offset = hit[kept], offset[kept]
             # Hits that follow each other on one diagonal are one run.
             key = (hit - offset + len(self.codes)) * (len(codes) + 1) + hit
             order = np.argsort(key)
@@ -131,6 +170,34 @@ class PassageIndex:
                     a, b = a + (codes[a] == 0), b - (codes[b] == 0)
                     yield int(text[i]), int(item[i]), int(place[a]), int(place[b]) + 1, int(edits[i])
 
+    def _cells(self, hit: np.ndarray, offset: np.ndarray) -> list:
+        """For each of two overlapping bandings of the diagonals a function from
+        a step to the cells of the hits, that many stretches further on. Cells
+        that fall together only add to each other's counts."""
+        width = max(self.margin, 1)
+        diagonal, stretch = hit - offset + len(self.codes), hit // STRETCH
+
+        def banding(shift: int):
+            band = (diagonal + shift) // (2 * width) * 1_000_003
+            return lambda step: (band + stretch + step) & ((1 << CELL_BITS) - 1)
+
+        return [banding(0), banding(width)]
+
+    def _crowded(self, hit: np.ndarray, offset: np.ndarray, shift: int) -> np.ndarray:
+        """The hits that lie in a region with enough shared Q-grams in one
+        diagonal band. A benchmark Q-gram counts once, however often the text
+        repeats it there."""
+        band = (hit - offset + len(self.codes) + shift) // (2 * max(self.margin, 1))
+        key, own = np.unique(band * (2 * len(self.codes)) + offset, return_inverse=True)
+        place = key % (2 * len(self.codes))
+        last = np.arange(len(key)) + self.least[place] - 1
+        full = last < len(key)
+        full[full] = key[last[full]] - key[full] <= self.reach[place[full]]
+        cover = np.zeros(len(key) + 1, np.int64)
+        np.add.at(cover, np.flatnonzero(full), 1)
+        np.subtract.at(cover, last[full] + 1, 1)
+        return (np.cumsum(cover[:-1]) > 0)[own]
+
     def _confirm(self, codes, begin, end, offset, low, high) -> tuple[np.ndarray, np.ndarray]:
         """For each run the item it is from and the fewest edits of a region
         around it that keeps to its allowed edits, FAR if none does."""
@@ -227,8 +294,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Texts are compared in lower case, with anything but letters and digits as
     one space. A passage counts from WORDS words in a row on, wherever they
     begin, with at most EDITS edits a character, so some words may be replaced;
-    Q characters in a row must be shared.
-    A shorter item counts as a whole, with SHORT_EDITS. Items of fewer than 2 * Q characters, null and empty
+    only regions with enough shared Q-grams in a diagonal band are aligned (see
+    SPOILT). A shorter item counts as a whole, with SHORT_EDITS; one of fewer than
+    LEAST characters only where it is all that a document says. Null and empty
     texts match nothing.
     Large benchmarks are searched for in blocks, each against all documents.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -10,13 +11,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A quote opens a value only right after the equals sign; elsewhere it is a letter like any other.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"""
+    r"""((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+)*+)>|<[!?/][^>]*+>""", re.S
 )
-QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*')""")
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
-UNSEEN_STYLE = re.compile(r"""style\s*=\s*(?:"[^"]*?|'[^']*?|\S*?)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-HIDDEN_INPUT = re.compile(r"""type\s*=\s*["']?hidden""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+))?+)?+""")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,24 +45,45 @@ IMPLIED = {
 }
 # End tags inside these do not close elements outside.
 WALLS = {"table", "td", "th", "caption", "template"}
-# Elements nested deeper become siblings, as in browsers.
+# The content of elements nested deeper is laid out in the one at this depth.
 DEEPEST = 200
+# Most rows or columns that one cell spans, as in browsers.
+WIDEST_SPAN = 1000
 # Cells wider than this do not widen their column.
 WIDEST = 60
 
 
-class Element:
-    __slots__ = ("tag", "attributes", "children")
+def attributes_of(text: str) -> dict[str, str]:
+    """Attributes of a tag by lower-case name. The first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
 
-    def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
 
-    def visible(self) -> bool:
-        if self.tag in UNSEEN:
-            return False
-        if not self.attributes:
-            return True
-        return not (HIDDEN.search(QUOTED.sub("=", self.attributes)) or UNSEEN_STYLE.search(self.attributes))
+class Element:
+    """An element of the page. ``shown`` is false where ``visibility`` hides its
+    text, which elements inside can undo; one that is not ``laid_out`` takes all
+    that is in it out of the page."""
+
+    __slots__ = ("tag", "attributes", "children", "shown", "laid_out")
+
+    def __init__(self, tag: str, attributes: str = "", shown: bool = True):
+        self.tag, self.children, self.shown, self.laid_out = tag, [], shown, tag not in UNSEEN
+        self.attributes = attributes_of(attributes) if attributes else {}
+        style = {}
+        for rule in self.attributes.get("style", "").lower().split(";"):
+            name, _, value = rule.partition(":")
+            style[name.strip()] = value.replace("!important", "").strip()
+        if style.get("display", "none" if "hidden" in self.attributes else "") == "none":
+            self.laid_out = False
+        if style.get("visibility") in {"visible", "hidden", "collapse"}:
+            self.shown = style["visibility"] == "visible"
+
+    def number(self, name: str, default: int) -> int:
+        """An attribute that holds a whole number."""
+        value = re.match(r"\s*([+-]?\d{1,9})", self.attributes.get(name, ""))
+        return int(value[1]) if value else default
 
 
 def parse(html: str) -> Element:
@@ -70,12 +91,22 @@ def parse(html: str) -> Element:
     implied; end tags without a start are dropped; open elements end with the
     page."""
     root = Element("html")
-    stack = [root]
+    stack, still_open = [root], Counter(["html"])
+
+    def end(depth: int) -> None:
+        """End the open elements from ``depth`` on."""
+        for element in stack[depth:]:
+            still_open[element.tag] -= 1
+        if len(stack) > DEEPEST and any(element.tag in BLOCK for element in stack[max(depth, DEEPEST) :]):
+            stack[depth].children.append(Element("div"))
+        del stack[depth:]
 
     def close(tags: set[str], limit: set[str]) -> None:
+        if not any(still_open[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in tags:
-                del stack[depth:]
+                end(depth)
                 return
             if stack[depth].tag in limit:
                 return
@@ -86,8 +117,9 @@ def parse(html: str) -> Element:
         text = html[place : found.start() if found else len(html)]
         if text:
             if stack[-1].tag == "head" and text.strip():
-                stack.pop()
-            stack[-1].children.append(unescape(text) if "&" in text else text)
+                end(len(stack) - 1)
+            if stack[-1].shown:
+                stack[-1].children.append(unescape(text) if "&" in text else text)
         if not found:
             return root
         place = found.end()
@@ -106,17 +138,23 @@ def parse(html: str) -> Element:
             close(*IMPLIED[tag])
         if tag in BLOCK:
             close({"p"}, WALLS | {"button"})
-        element = Element(tag, found[3])
-        stack[-1].children.append(element)
+        element = Element(tag, found[3], stack[-1].shown)
+        if len(stack) < DEEPEST or tag in RAW or tag in VOID or not element.laid_out:
+            if element.laid_out:
+                stack[-1].children.append(element)
+        else:
+            if tag in BLOCK:
+                stack[-1].children.append(Element("div"))
+            element.children = stack[-1].children
         if tag in RAW:
-            end = re.compile(f"</{re.escape(tag)}(?=[\\s/>])", re.I).search(html, place)
-            text = html[place : end.start() if end else len(html)]
-            element.children.append(unescape(text) if tag == "textarea" else text)
-            place = end.start() if end else len(html)
-            if end:
-                place = html.find(">", place) + 1 or len(html)
-        elif tag not in VOID and len(stack) < DEEPEST:
+            last = re.compile(f"</{re.escape(tag)}(?=[\\s/>])", re.I).search(html, place)
+            text = html[place : last.start() if last else len(html)]
+            if element.shown:
+                element.children.append(unescape(text) if tag in {"textarea", "title"} else text)
+            place = (html.find(">", last.start()) + 1 or len(html)) if last else len(html)
+        elif tag not in VOID:
             stack.append(element)
+            still_open[tag] += 1
 
 
 class Page:
@@ -159,29 +197,28 @@ def _lines(element: Element) -> list[str]:
 
 
 def _flow(element: Element, page: Page) -> None:
-    number = 0
+    number = element.number("start", 1)
     for child in element.children:
         if isinstance(child, str):
             page.text(child)
             continue
         tag = child.tag
-        if not child.visible():
-            continue
         if tag == "br":
             if page.line:
                 page.end_line()
             elif page.lines:
                 page.apart = True
         elif tag == "input":
-            value = re.search(r"""value\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", child.attributes, re.I)
-            if value and not HIDDEN_INPUT.search(child.attributes):
-                page.text(" " + unescape(next(v for v in value.groups() if v is not None)) + " ")
+            value = child.attributes.get("value")
+            if value and child.shown and child.attributes.get("type", "").lower() != "hidden":
+                page.text(f" {value} ")
         elif tag in BLOCK:
             edge = page.gap if tag in APART else page.end_line
             edge()
             if tag == "li":
-                number += 1
+                number = child.number("value", number)
                 mark = f"{number}. " if element.tag == "ol" else "- "
+                number += 1
                 lines = _lines(child) or [""]
                 page.add([(mark + lines[0]).rstrip(), *(" " * len(mark) + line if line else "" for line in lines[1:])])
             elif tag == "table":
@@ -202,34 +239,45 @@ def _raw(element: Element) -> Iterator[str]:
             yield child
         elif child.tag == "br":
             yield "\n"
-        elif child.visible():
+        else:
             yield from _raw(child)
 
 
 def _table(table: Element, page: Page) -> None:
-    """Rows as lines with aligned columns. What stands in a table outside its
-    cells comes before it."""
+    """Rows as lines with aligned columns; a cell stands in the first row and
+    column that it spans. What stands in a table outside its cells comes
+    before it."""
     rows: list[list[list[str]]] = []
     loose = Element("div")
+    below: dict[int, int] = {}  # by column, the rows that a cell from above still takes
+
+    def begin_row() -> list:
+        for column in [c for c, left in below.items() if left <= 1]:
+            del below[column]
+        for column in below:
+            below[column] -= 1
+        rows.append([])
+        return rows[-1]
 
     def visit(element: Element, row: list | None) -> None:
         for child in element.children:
             if isinstance(child, str):
                 loose.children.append(child)
-            elif not child.visible():
-                continue
             elif child.tag in TABLE_PARTS:
+                below.clear()  # cells end with their part of the table
                 visit(child, None)
             elif child.tag == "tr":
-                rows.append([])
-                visit(child, rows[-1])
+                visit(child, begin_row())
             elif child.tag in {"td", "th"}:
                 if row is None:
-                    row = []
-                    rows.append(row)
-                row.append(_lines(child))
-                span = re.search(r"colspan\s*=\s*[\"']?(\d{1,3})", child.attributes, re.I)
-                row.extend([[]] * (int(span[1]) - 1 if span and int(span[1]) else 0))
+                    row = begin_row()
+                while len(row) in below:
+                    row.append([])
+                wide = min(max(child.number("colspan", 1), 1), WIDEST_SPAN)
+                high = child.number("rowspan", 1) or WIDEST_SPAN
+                if high > 1:
+                    below.update(dict.fromkeys(range(len(row), len(row) + wide), min(high, WIDEST_SPAN)))
+                row += [_lines(child), *[[]] * (wide - 1)]
             else:
                 loose.children.append(child)
 
