@@ -43,6 +43,21 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), {"com/": "allow"}).count() == 0
 
 
+def test_long_words_and_hosts_are_split(spark):
+    word = "donaudampfschifffahrtsgesellschaft"
+    hosts = spark.createDataFrame([(f"die{word}",), ("good" * 100 + ".com",), (f"x{word[:25]}",)], "host string")
+    words = spark.createDataFrame([(word, 5), ("die", 9), ("good", 9)], "word string, count long")
+    found = {r.host: r.host_words for r in url_filter.host_words(hosts, words).collect()}
+    assert found[f"die{word}"] == ["die", word] and found["good" * 100 + ".com"] == ["good"] * 100 + ["com"]
+
+
+def test_one_url_cannot_fill_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "SAMPLE", 20)
+    rows = [(i, ["common"], True) for i in range(500)] + [(500 + i, ["fine", str(i)], False) for i in range(9)]
+    weights, prior = url_filter.fit_classifier(spark.createDataFrame(rows, "page_id long, tokens array<string>, blocked boolean"))
+    assert weights["common"] > 0 > weights["fine"] and prior == pytest.approx(np.log(500 / 9))
+
+
 def test_names_split_into_their_likeliest_words():
     known = {"good": 50, "news": 40, "go": 5, "od": 1, "goodnews": 1}
     assert url_filter.split_name("goodnews", known | {"goodnews": 0}, 100) == ["good", "news"]

@@ -133,14 +133,11 @@ def mix_sources(
     sizes = weights(keyed.groupBy("source").agg(F.sum("size").alias("source_size")))
     budgets = stored(_budgets(keyed, stored(source_targets(sizes), "mix-targets")), "mix-budgets")
 
-    # One struct carries all that is added, whatever the other columns are called.
-    key = sampling_key(F.col("mix.size"), seed)
-    budget = budgets.select(F.col("of").alias("mix_source"), F.struct(budgets.columns).alias("mix_budget"))
-    sampled = (key < F.col("mix_budget.start")) | (key <= F.col("mix_budget.end")) | (key == F.col("mix_budget.closing"))
-    copies = F.col("mix_budget.epochs") + F.coalesce(sampled, F.lit(False)).cast("bigint")
-    mix = F.struct("mix.size", "mix_budget.source_size", "mix_budget.target", copies.alias("copies"))
-    return (
-        docs.withColumn("mix", F.struct(size.alias("size")))
-        .join(budget, F.col("source").eqNullSafe(F.col("mix_source")))
-        .select(*[c for c in docs.columns if c != "mix"], mix.alias("mix"))
+    # The row travels whole in one struct, whatever its columns are called.
+    key = sampling_key(F.col("size"), seed)
+    rows = docs.select("doc_id", "text", "source", size.alias("size"), F.struct(*[c for c in docs.columns if c != "mix"]).alias("row"))
+    sampled = (key < F.col("start")) | (key <= F.col("end")) | (key == F.col("closing"))
+    copies = F.col("epochs") + F.coalesce(sampled, F.lit(False)).cast("bigint")
+    return rows.join(budgets, F.col("source").eqNullSafe(F.col("of"))).select(
+        "row.*", F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix")
     )

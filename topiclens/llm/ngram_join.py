@@ -232,7 +232,9 @@ def first_of_each_class(docs: DataFrame, similarity: float = 0.8, n: int = 5) ->
     Rows are told apart by a hash of doc_id and text, so null and repeated
     doc_ids do no harm. Texts without words stay, all of them.
     """
-    row = F.xxhash64("doc_id", "text")
+    columns, row = docs.columns, F.xxhash64("doc_id", "text")
+    # The row travels whole in one struct, whatever its columns are called.
+    docs = docs.select("doc_id", "text", F.struct(*columns).alias("row"))
     links = stored(ngram_links(docs.select(row.alias("doc_id"), "text"), similarity, n), "ngram-links")
     dropped = links.where("doc_id <> class_id").select(F.col("doc_id").alias("dropped_row"))
     kept = docs.join(dropped, row == F.col("dropped_row"), "left_anti")
@@ -240,7 +242,7 @@ def first_of_each_class(docs: DataFrame, similarity: float = 0.8, n: int = 5) ->
     repeated = links.where("doc_id = class_id and n_links > 0").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
     repeated = stored(repeated.select(F.col("doc_id").alias("repeated_row")), "ngram-repeated")
     if repeated.isEmpty():
-        return kept
+        return kept.select("row.*")
     match = row == F.col("repeated_row")
     once = kept.join(repeated, match).dropDuplicates(["repeated_row"]).drop("repeated_row")
-    return kept.join(repeated, match, "left_anti").unionByName(once)
+    return kept.join(repeated, match, "left_anti").unionByName(once).select("row.*")

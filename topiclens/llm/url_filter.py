@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from topiclens.llm.tables import stored
 from topiclens.session import spread
 
-# Longest word that a host name is split into.
-LONGEST_WORD = 20
-# Longest host name the domain name system allows. Longer ones are not split.
-LONGEST_HOST = 253
-# URLs with a rule that the classifier is fitted on, at most.
-SAMPLE = 50_000
+# Longer words are found by as many first letters.
+PIECE = 20
+# URLs of each verdict that the classifier is fitted on, at most.
+SAMPLE = 25_000
 LETTERS = re.compile("[a-z]+")
 
 
@@ -49,16 +47,17 @@ def corpus_words(texts: DataFrame) -> DataFrame:
     """``word`` and ``count`` of all words of a to z in ``texts(html)``."""
     plain = F.regexp_replace(F.lower("html"), "<[^>]*>", " ")
     words = spread(texts).select(F.explode(F.split(plain, "[^a-z]+")).alias("word"))
-    return words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("count"))
+    return words.where("word <> ''").groupBy("word").agg(F.count("*").alias("count"))
 
 
 def split_name(name: str, known: dict[str, int], total: int) -> list[str]:
     """The likeliest split of ``name`` into words, by Viterbi search over word
     frequencies. An unknown word is ten times less likely for each letter."""
+    longest = max(map(len, known), default=0)
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = []
-        for start in range(max(0, end - LONGEST_WORD), end):
+        for start in range(max(0, end - max(longest, PIECE)), end):
             seen = known.get(name[start:end])
             odds = math.log(seen) if seen else math.log(10) * (1 - (end - start))
             options.append((best[start][0] + odds - math.log(total), start))
@@ -76,19 +75,19 @@ def host_words(hosts: DataFrame, words: DataFrame) -> DataFrame:
     corpus has each of ``words(word, count)``. Only words that occur in a host
     meet it, by a join, so neither table has to fit anywhere."""
     total = words.agg(F.sum("count")).first()[0] or 1
-    start = F.explode(F.sequence(F.lit(1), F.least(F.length("host"), F.lit(LONGEST_HOST)))).alias("start")
-    ends = F.transform(F.sequence(F.lit(1), F.lit(LONGEST_WORD)), lambda n: F.substr("host", F.col("start"), n))
+    start = F.explode(F.sequence(F.lit(1), F.length("host"))).alias("start")
+    ends = F.transform(F.sequence(F.lit(1), F.lit(PIECE)), lambda n: F.substr("host", F.col("start"), n))
     hosts = stored(hosts.select("host").distinct(), "url-hosts")
-    named = hosts.where((F.length("host") > 0) & (F.length("host") <= LONGEST_HOST))
-    pieces = named.select("host", start).select("host", F.explode(F.array_distinct(ends)).alias("word")).where(F.col("word").rlike("^[a-z]+$")).distinct()
-    found = pieces.join(words, "word").groupBy("host").agg(F.collect_list(F.struct("word", "count")).alias("known"))
+    pieces = hosts.where("host <> ''").select("host", start).select("host", F.explode(F.array_distinct(ends)).alias("piece"))
+    pieces = pieces.where(F.col("piece").rlike("^[a-z]+$")).distinct()
+    words = words.withColumn("piece", F.substring("word", 1, PIECE))
+    held = pieces.join(words, "piece").where((F.length("word") <= PIECE) | F.contains("host", F.col("word")))
+    found = held.groupBy("host").agg(F.collect_list(F.struct("word", "count")).alias("known"))
 
     @F.pandas_udf("array<string>")
     def split(names: pd.Series, known: pd.Series) -> pd.Series:
         def one(host, pairs):
             counts = {p["word"]: p["count"] for p in pairs} if pairs is not None else {}
-            if len(host) > LONGEST_HOST:
-                return [host]
             return [word for name in LETTERS.findall(host) for word in split_name(name, counts, total)]
 
         return pd.Series([one(*pair) for pair in zip(names, known)])
@@ -97,13 +96,17 @@ def host_words(hosts: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def fit_classifier(labelled: DataFrame) -> tuple[dict[str, float], float]:
-    """Multinomial naive Bayes on a bounded sample of ``labelled(tokens,
-    blocked)``: for each token how much it speaks for blocking, and the same
-    for a URL without tokens. Without examples nothing is blocked."""
-    sample = stored(labelled.orderBy(F.xxhash64("tokens"), "tokens").limit(SAMPLE), "url-sample")
-    size = {row.blocked: row["count"] for row in sample.groupBy("blocked").count().collect()}
+    """Multinomial naive Bayes on a bounded sample of ``labelled(page_id,
+    tokens, blocked)``: for each token how much it speaks for blocking, and the
+    same for a URL without tokens. Without examples nothing is blocked.
+
+    Each verdict has a sample of its own, drawn by page, so no URL that many
+    pages share can fill it. How common the verdicts are is counted over all."""
+    size = {row.blocked: row["count"] for row in labelled.groupBy("blocked").count().collect()}
     if len(size) < 2:
         return {}, 1.0 if size.get(True) else -1.0
+    draw = lambda side: labelled.where(F.col("blocked") == side).orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE)
+    sample = stored(draw(True).unionByName(draw(False)), "url-sample")
     sides = [F.count_if(F.col("blocked") == side).alias(name) for name, side in (("block", True), ("allow", False))]
     counts = sample.select(F.explode("tokens").alias("token"), "blocked").groupBy("token").agg(*sides).toPandas()
     totals = {side: counts[side].sum() + len(counts) for side in ("block", "allow")}
@@ -131,7 +134,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
         "page_id", "host", "path", F.concat("host_words", path_tokens).alias("tokens"),
         fitting_rule(F.col("host"), F.col("path"), rules).alias("fit"),
     )
-    labelled = judged.where("fit is not null").select("tokens", (F.col("fit.verdict") == "block").alias("blocked"))
+    labelled = judged.where("fit is not null").select("page_id", "tokens", (F.col("fit.verdict") == "block").alias("blocked"))
     weights, prior = fit_classifier(labelled)
 
     @F.pandas_udf("double")
