@@ -86,6 +86,16 @@ def test_mix_reaches_targets_and_repeats_itself(spark, odd_docs, tables):
             assert abs(sum(r.size * r.copies for r in own) - target) <= max(r.size for r in own) / 2 + 1
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_a_huge_text_does_not_spoil_the_mix(spark, seed):
+    sizes = [(i, "a", 50 + i % 300) for i in range(1000)] + [(5000, "a", 100_000)] + [(6000 + i, "b", 90) for i in range(900)]
+    docs = spark.createDataFrame(sizes, "doc_id long, source string, words int").withColumn("text", F.repeat(F.lit("word "), F.col("words")))
+    rows = mixing.mix_sources(docs, seed=seed).select("source", "mix.*").collect()
+    for source in "ab":
+        own = [r for r in rows if r.source == source]
+        assert sum(r.size * r.copies for r in own) == pytest.approx(own[0].target, rel=0.01)
+
+
 def test_targets_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10, 3), ("b", 100, 1), ("c", 890, 1), (None, 0, 2)], "source string, source_size long, weight int")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}

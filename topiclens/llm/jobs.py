@@ -21,7 +21,7 @@ from topiclens.llm.url_filter import judge_urls
 from topiclens.llm.vector_join import vector_links
 from topiclens.llm.warc import read_archive, resolve_revisits, write_archive
 from topiclens.llm.whitening import whiten
-from topiclens.session import read_table, scratch_dir, spread
+from topiclens.session import checkpoint_root, read_table, scratch_dir, spread
 
 
 # What is known of some hosts and paths: the longest rule that fits decides.
@@ -102,9 +102,10 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def count_document_tokens(spark: SparkSession, base_dir: str, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
     """Tokens of every document, and whether they exceed ``limit``. The default
-    tokenizer is byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    tokenizer is byte_bpe_50k.json in the folder that TOKENIZER_DIR names. All
+    runs share a cache of counts beside the session's checkpoints."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counts = count_tokens(read_table(spark, base_dir, "documents"), tokenizer, scratch_dir(spark, "token-cache"))
+    counts = count_tokens(read_table(spark, base_dir, "documents"), tokenizer, f"{checkpoint_root(spark)}/topiclens-token-cache")
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

@@ -14,6 +14,8 @@ from topiclens.llm.tables import stored
 MOST_COPIES = 3
 # Pieces of the key range whose words are added up before any sorting.
 PIECES = 4096
+# How often the sample goes on past a document that is too long for its budget.
+ROUNDS = 3
 
 
 def word_count(text: Column) -> Column:
@@ -63,51 +65,76 @@ def source_targets(sources: DataFrame) -> DataFrame:
     return ranked.withColumn("target", target.cast("double")).drop("ratio", "level")
 
 
-def _budgets(keyed: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source the complete epochs and, in the order of keys, the
-    documents of the last and partial one: all below ``start``, all up to
-    ``end``, and ``closing``.
+def _taken(state: str) -> Column:
+    """True for the keys that a round took: those before the piece in which it
+    ended, and those in it up to its end."""
+    return (F.col("key") < F.col(f"{state}.start")) | (F.col("key") <= F.col(f"{state}.end"))
 
-    Words are first added up by piece of the key range, so only the piece in
-    which a budget ends is sorted by document.
-    """
-    plan = targets.withColumn("epochs", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0))))
-    plan = plan.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
+
+def _round(keyed: DataFrame, budgets: DataFrame, number: int) -> DataFrame:
+    """Take documents in the order of their keys for as long as they fit what is
+    left of each source's budget, passing over those that never will.
+
+    Adds ``round<number>`` to ``budgets``: where the round ends and ``left``, the
+    words that were left before it. Words are first added up by piece of the
+    key range, so only the piece in which a budget ends is sorted by document."""
     piece = F.floor(F.col("key") * PIECES)
-    before = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    open_to = keyed.join(budgets, F.col("source").eqNullSafe(F.col("of"))).where("size <= left and size > 0")
+    if number:
+        open_to = open_to.where(~_taken(f"round{number - 1}"))
+    before = Window.partitionBy("of").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     last = (
-        keyed.groupBy("source", piece.alias("piece")).agg(F.sum("size").alias("words"))
+        open_to.groupBy("of", "left", piece.alias("piece")).agg(F.sum("size").alias("words"))
         .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-        .join(plan.select(F.col("source").alias("of"), "rest"), F.col("source").eqNullSafe(F.col("of")))
-        .where("before < rest")
-        .groupBy("of", "rest").agg(F.max(F.struct("piece", "before")).alias("last"))
+        .where("before < left")
+        .groupBy("of").agg(F.max(F.struct("piece", "before")).alias("last"))
     )
-    last = stored(last.select("of", "rest", "last.*"), "mix-pieces")
-    upto = F.sum("size").over(Window.partitionBy("of").orderBy("key").rangeBetween(Window.unboundedPreceding, 0))
-    fits = F.col("upto") <= F.col("rest")
+    last = stored(last.select(F.col("of").alias("ending"), "last.*"), "mix-pieces")
+    upto = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("key").rangeBetween(Window.unboundedPreceding, 0))
     ends = (
-        keyed.join(last, F.col("source").eqNullSafe(F.col("of")) & (piece == F.col("piece")))
-        .withColumn("upto", F.col("before") + upto)
-        .groupBy("of", "rest", "piece", "before")
-        .agg(F.max(F.when(fits, F.struct("key", "upto"))).alias("end"))
-        .select(
-            "of", (F.col("piece") / PIECES).alias("start"), F.col("end.key").alias("end"),
-            (F.col("rest") - F.coalesce("end.upto", "before")).alias("gap"),
-        )
+        open_to.join(last, F.col("of").eqNullSafe(F.col("ending")) & (piece == F.col("piece")))
+        .withColumn("upto", upto)
+        .groupBy("ending", "piece", "before")
+        .agg(F.max(F.when(F.col("upto") <= F.col("left"), F.struct("key", "upto"))).alias("end"))
+        .select("ending", F.coalesce("end.upto", "before").alias("words"), F.struct(
+            (F.col("piece") / PIECES).alias("start"), F.coalesce("end.key", F.lit(-1.0)).alias("end")
+        ).alias("reached"))
     )
-    ends = stored(ends, "mix-ends")
-    # One more document, the one whose size comes closest to what is left.
-    miss = F.abs(F.col("size") - F.col("gap"))
+    # Where nothing more fits, a round ends where the one before it did.
+    idle = F.struct(F.lit(0.0).alias("start"), F.lit(-1.0).alias("end")) if not number else F.col(f"round{number - 1}")
+    reached = F.coalesce("reached", F.struct(idle["start"].alias("start"), idle["end"].alias("end")))
+    state = F.struct(reached["start"].alias("start"), reached["end"].alias("end"), F.col("left").alias("left"))
+    result = budgets.join(ends, F.col("of").eqNullSafe(F.col("ending")), "left").withColumn(f"round{number}", state)
+    return stored(result.withColumn("left", F.col("left") - F.coalesce("words", F.lit(0))).drop("ending", "words", "reached"), "mix-round")
+
+
+def _sampled() -> Column:
+    """True for the documents that some round, or the last pick, takes."""
+    taken, earlier = F.col("key").eqNullSafe(F.col("closing")), F.lit(False)
+    for number in range(ROUNDS):
+        here = _taken(f"round{number}")
+        taken = taken | (here & ~earlier & (F.col("size") <= F.col(f"round{number}.left")))
+        earlier = earlier | here
+    return taken
+
+
+def _budgets(keyed: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each source the complete epochs and where each round of the last,
+    partial one ends, and ``closing``, the key of one more document."""
+    plan = targets.withColumn("epochs", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0))))
+    left = F.col("target") - F.col("epochs") * F.col("source_size")
+    budgets = stored(plan.select(F.col("source").alias("of"), "source_size", "target", "epochs", left.alias("left")), "mix-plan")
+    for number in range(ROUNDS):
+        budgets = _round(keyed, budgets, number)
+    # The last document is the one whose size comes closest to what is left.
+    budgets = budgets.withColumn("closing", F.lit(None).cast("double"))
+    miss = F.abs(F.col("size") - F.col("left"))
     closing = (
-        keyed.join(ends, F.col("source").eqNullSafe(F.col("of")))
-        .where((F.col("key") >= F.col("start")) & (F.col("key") > F.coalesce("end", F.lit(-1.0))) & (miss < F.col("gap")))
-        .groupBy(F.col("of").alias("closed")).agg(F.min(F.struct(miss.alias("miss"), F.col("key"))).alias("closing"))
-    )
-    return (
-        plan.join(ends, F.col("source").eqNullSafe(F.col("of")), "left")
-        .join(closing, F.col("source").eqNullSafe(F.col("closed")), "left")
-        .select(F.col("source").alias("of"), "source_size", "target", "epochs", "start", "end", F.col("closing.key").alias("closing"))
+        keyed.join(budgets, F.col("source").eqNullSafe(F.col("of"))).where(miss < F.col("left"))
+        .where(~_sampled())
+        .groupBy(F.col("of").alias("closed")).agg(F.min(F.struct(miss.alias("miss"), F.col("key"))).alias("last"))
     )
+    return budgets.join(closing, F.col("of").eqNullSafe(F.col("closed")), "left").withColumn("closing", F.col("last.key")).drop("closed", "last", "left")
 
 
 def mix_sources(
@@ -121,9 +148,9 @@ def mix_sources(
 
     A source is taken whole as often as it fits its target. The rest of the
     target is a sample without replacement: documents in the order of
-    exponential keys scaled by quality for as long as they fit the budget, then
-    the one document that comes closest to what is left of it. Keys
-    depend on the row and ``seed`` alone, so reruns agree and repeated rows
+    exponential keys scaled by quality for as long as they fit the budget. Those
+    too long for what is left are passed over, ROUNDS times at most, then one
+    more document comes closest to the rest. Keys depend on the row and ``seed`` alone, so reruns agree and repeated rows
     share their fate. Null texts have no words. A null source is a source like
     any other. A column ``mix`` is replaced. Texts stay where they are; only keys and sizes are shuffled.
     """
@@ -136,8 +163,7 @@ def mix_sources(
     # The row travels whole in one struct, whatever its columns are called.
     key = sampling_key(F.col("size"), seed)
     rows = docs.select("doc_id", "text", "source", size.alias("size"), F.struct(*[c for c in docs.columns if c != "mix"]).alias("row"))
-    sampled = (key < F.col("start")) | (key <= F.col("end")) | (key == F.col("closing"))
-    copies = F.col("epochs") + F.coalesce(sampled, F.lit(False)).cast("bigint")
-    return rows.join(budgets, F.col("source").eqNullSafe(F.col("of"))).select(
+    copies = F.col("epochs") + _sampled().cast("bigint")
+    return rows.withColumn("key", key).join(budgets, F.col("source").eqNullSafe(F.col("of"))).select(
         "row.*", F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix")
     )
