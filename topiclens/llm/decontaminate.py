@@ -37,7 +37,7 @@ LEAST = 24
 # Longer than any region with its edits: its Q-grams lie in two such stretches.
 STRETCH = 160
 # Bits of the table that counts shared Q-grams by diagonal band and stretch.
-CELL_BITS = 20
+CELL_BITS = 18
 # Benchmark characters that are searched for in one pass over the documents.
 BLOCK_CHARS = 8_000_000
 # Bits of the table that rules out most q-grams at once.
