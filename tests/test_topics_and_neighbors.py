@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from topiclens.functions.vectors import morton_key
+from topiclens.functions.vectors import morton_key, packed_morton_key
 from topiclens.operators import blocklists, nearest
 from topiclens.operators import neighbors as nn
 from topiclens.operators import topics
@@ -64,6 +64,32 @@ def test_morton_key_interleaves_high_bits_first(spark):
     assert two[1] == "0011" and two[2] == "1000" and two[1] < two[2]
 
 
+def test_packed_keys_sort_as_text_keys(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, [int(x) for x in v]) for i, v in enumerate(rng.integers(-4, 60, (300, 7)))]
+    df = spark.createDataFrame(rows, "id long, vec array<long>")
+    text = morton_key(F.transform("vec", lambda x: x + 4), 6)
+    keys = df.select("id", text.alias("text"), packed_morton_key(F.col("vec"), 6, [4] * 7).alias("packed"))
+    assert [r.id for r in keys.orderBy("packed", "id").collect()] == [r.id for r in keys.orderBy("text", "id").collect()]
+
+
+@pytest.mark.parametrize("n, length", [(90, 4), (5, 4), (1, 2), (0, 2)])
+def test_nearest_in_windows_equal_ranked_candidates(spark, monkeypatch, n, length):
+    monkeypatch.setattr(nn, "BLOCK", 16)
+    rng = np.random.default_rng(4)
+    rows = [(i * 3, [int(x) for x in v]) for i, v in enumerate(rng.integers(-5, 6, (n, 2)))]
+    points = spark.createDataFrame(rows, "id long, vec array<long>")
+    (ordered,) = nn.shifted_orders(points, 1)
+    found = {tuple(r) for r in nn.nearest_in_windows(ordered, 3, length, n).collect()}
+    at = {r.position: r for r in ordered.collect()}
+    want = set()
+    for p, q in at.items():
+        low = max(0, min(p - length, n - 1 - 2 * length))
+        near = [(sum((a - b) ** 2 for a, b in zip(q.vec, at[i].vec)), at[i].id) for i in range(low, min(n, low + 2 * length + 1))]
+        want |= {(q.id, doc, d2) for d2, doc in sorted(near)[:3]}
+    assert found == want
+
+
 def test_zorder_candidates_borrow_from_the_longer_side(spark):
     keyed = spark.createDataFrame([(i, i - 1) for i in range(1, 7)], "id long, position long")
     got = {}
