@@ -59,7 +59,7 @@ def test_rebuilt_topics_follow_their_laws(spark, small_tables, tmp_path):
     bundle = tm.load_bundle(spark, f"{tmp_path}/bundle")
     names = {r.term_id: r.term for r in bundle.vocab.collect()}
     written = [r.value.split("\t") for r in spark.read.text(f"{tmp_path}/bundle/topic_weights").collect()]
-    pairs = corpus.parse_topic_terms(spark.read.parquet(f"{tmp_path}/topic_tables/weighted_topics")).collect()
+    pairs = corpus.parse_topic_terms(model_jobs.published_topic_tables(spark, f"{tmp_path}/topic_tables")["weighted_topics"]).collect()
     assert len(written) == 20 and len(pairs) == 200
     for p in pairs:
         term, weight = written[p.topic_id][p.rank - 1].split(":")

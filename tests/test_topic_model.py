@@ -8,6 +8,7 @@ import random
 import pytest
 
 from topiclens.operators import topic_model as tm
+from topiclens.plans import model_jobs
 
 WORDS = [[f"{p}{i}" for i in range(8)] for p in ("alpha", "beta", "gamma")]
 
@@ -71,3 +72,19 @@ def test_online_fit_obeys_the_laws_and_repeats(spark):
         weights = [r[3] for r in rows]
         assert len(rows) == 20 and len({r[2] for r in rows}) == 20
         assert all(0 < w <= 1 for w in weights) and weights == sorted(weights, reverse=True) and sum(weights) <= 1 + 1e-9
+
+
+def test_topic_tables_switch_together(spark, small_tables, tmp_path):
+    out = str(tmp_path / "tables")
+    assert model_jobs.published_topic_tables(spark, out) == {}
+    first = model_jobs.publish_topic_tables(spark, small_tables, out).collect()
+    # A later version that was cut off before its manifest entry is not read.
+    half = spark.createDataFrame([(0, "(other,1.0)")], "topic_id int, terms string")
+    half.write.parquet(f"{out}/version=1/weighted_topics")
+    tables = model_jobs.published_topic_tables(spark, out)
+    assert set(tables) == {"weighted_topics", "labels5", "labels10"}
+    assert {(r.topic_id, r.terms) for r in tables["weighted_topics"].collect()} == {(r.topic_id, r.terms) for r in first}
+    # The next run takes its place, and nothing is appended.
+    again = model_jobs.publish_topic_tables(spark, small_tables, out).collect()
+    assert sorted(again) == sorted(first)
+    assert all("version=1" in t.inputFiles()[0] for t in model_jobs.published_topic_tables(spark, out).values())

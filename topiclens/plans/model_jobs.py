@@ -14,7 +14,7 @@ from topiclens.operators import articles as art
 from topiclens.operators import terms, topics
 from topiclens.operators import topic_model as tm
 from topiclens.operators.nearest import knn_between
-from topiclens.operators.store import file_state
+from topiclens.operators.store import complete_batches, file_state, write_part
 from topiclens.functions.vectors import scaled
 from topiclens.plans import corpus_jobs, inputs, topic_jobs
 from topiclens.session import checkpointed, scratch_dir, table_path
@@ -25,6 +25,9 @@ from topiclens.sources.files import read_text_corpus
 # key holds the state of the input files: changed tables give a new model.
 _FITS: dict = {}
 
+# Published topic tables and the column of topic_tables that each one holds.
+TOPIC_TABLES = {"weighted_topics": "terms", "labels5": "label5", "labels10": "label"}
+
 
 class Fit:
     def __init__(self, model, vocab, features, report, bundle_path):
@@ -128,14 +131,23 @@ def publish_topic_tables(spark: SparkSession, base: str, out_dir: str | None = N
 
 
 def write_topic_tables(b: tm.Bundle, out: str) -> DataFrame:
+    """Write the topic tables of a model as the next version under ``out``. The
+    manifest entry comes last and switches readers to all of them at once."""
     spark = b.vocab.sparkSession
-    tables = topic_tables(b.model, b.vocab)
-    tables.select("topic_id", "terms").write.mode("overwrite").parquet(f"{out}/weighted_topics")
-    tables.select("topic_id", F.col("label5").alias("terms")).write.mode("overwrite").parquet(f"{out}/labels5")
-    tables.select("topic_id", F.col("label").alias("terms")).write.mode("overwrite").parquet(f"{out}/labels10")
-    return spark.read.parquet(f"{out}/weighted_topics").join(
-        spark.read.parquet(f"{out}/labels10").withColumnRenamed("terms", "label"), "topic_id"
-    )
+    version = max(complete_batches(spark, f"{out}/manifest"), default=-1) + 1
+    tables = checkpointed(topic_tables(b.model, b.vocab))
+    for name, column in TOPIC_TABLES.items():
+        tables.select("topic_id", F.col(column).alias("terms")).write.mode("overwrite").parquet(f"{out}/version={version}/{name}")
+    write_part(spark.createDataFrame([(name,) for name in TOPIC_TABLES], "name string"), f"{out}/manifest", version)
+    current = published_topic_tables(spark, out)
+    return current["weighted_topics"].join(current["labels10"].withColumnRenamed("terms", "label"), "topic_id")
+
+
+def published_topic_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The newest complete version of the topic tables under ``out``, by name;
+    empty before the first. Versions cut off while being written do not count."""
+    versions = complete_batches(spark, f"{out}/manifest")
+    return {name: spark.read.parquet(f"{out}/version={versions[-1]}/{name}") for name in TOPIC_TABLES} if versions else {}
 
 
 def compare_topic_counts(spark: SparkSession, base: str, counts: tuple[int, ...] = (10, 20, 100)) -> DataFrame:
@@ -153,7 +165,8 @@ def rebuild_article_topics(
     mixture. Returns ``article_id, app_id, n_terms, theta``; articles without
     vocabulary terms have an all-zero mixture.
 
-    ``out_dir`` receives ``segmented``, ``bundle``, ``topic_tables`` and
+    ``out_dir`` receives ``segmented``, ``bundle``, ``topic_tables`` (see
+    :func:`published_topic_tables`) and
     ``mixtures`` (``table`` and text ``lines``)."""
     out = out_dir or scratch_dir(spark, "article-topics")
     params = params or tm.TrainingParams(max_iter=100, optimizer="online", profile="articles")
