@@ -10,6 +10,8 @@ distinct terms only.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,8 +99,9 @@ def build_vocabulary(tf: DataFrame, size: int = DEFAULT_VOCAB_SIZE) -> DataFrame
 
 
 def encode_terms(docs: DataFrame, vocab: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """``doc_id, term_ids``: vocabulary ids of each row's known tokens, in
-    token order with repeats; one output row per input row.
+    """``doc_id, term_ids, n_tokens``: vocabulary ids of each row's known
+    tokens, in token order with repeats, and the number of all its tokens; one
+    output row per input row.
 
     Tokens are exploded with their positions and joined to the vocabulary; a
     vocabulary under the broadcast bound is broadcast, a larger one is joined
@@ -109,11 +112,38 @@ def encode_terms(docs: DataFrame, vocab: DataFrame, tokens_col: str = "tokens")
     return (
         exploded.join(maybe_broadcast(vocab.select("term", "term_id")), "term", "left")
         .groupBy("_row")
-        .agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(known))["term_id"].alias("term_ids"))
-        .select("doc_id", "term_ids")
+        .agg(
+            F.first("doc_id").alias("doc_id"),
+            F.array_sort(F.collect_list(known))["term_id"].alias("term_ids"),
+            F.count("term").alias("n_tokens"),
+        )
+        .drop("_row")
     )
 
 
+@dataclass
+class EncodedCorpus:
+    """A stored corpus: ``frequencies(term, tf)`` of all terms,
+    ``vocabulary(term_id, term, tf)`` and ``rows(doc_id, term_ids, n_tokens)``."""
+
+    frequencies: DataFrame
+    vocabulary: DataFrame
+    rows: DataFrame
+
+
+def store_encoded_corpus(docs: DataFrame, path: str, size: int = DEFAULT_VOCAB_SIZE) -> EncodedCorpus:
+    """Write ``docs(doc_id, tokens)`` as an encoded corpus to the new folder
+    ``path``. Terms are counted and ranked once, whatever reads it later."""
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    frequencies = written(term_frequency(docs), "frequencies")
+    vocabulary = written(build_vocabulary(frequencies, size), "vocabulary")
+    return EncodedCorpus(frequencies, vocabulary, written(encode_terms(docs, vocabulary), "rows"))
+
+
 def count_vectors(docs: DataFrame, vocab: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Long-form bag of words ``doc_id, term_id, n`` summed over all rows of
     a doc_id; raw counts, unknown tokens ignored."""
@@ -125,23 +155,25 @@ def count_vectors(docs: DataFrame, vocab: DataFrame, tokens_col: str = "tokens")
     )
 
 
-def corpus_summary(docs: DataFrame, vocab: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+def encoded_count_vectors(corpus: EncodedCorpus) -> DataFrame:
+    """The rows of :func:`count_vectors`, counted from stored term ids."""
+    ids = corpus.rows.select("doc_id", F.explode("term_ids").alias("term_id"))
+    return ids.groupBy("doc_id", "term_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def corpus_summary(corpus: EncodedCorpus) -> DataFrame:
     """One row: n_docs, n_tokens, n_terms, vocab_size, n_vocab_tokens."""
-    tf = term_frequency(docs, tokens_col)
-    sizes = docs.agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.coalesce(F.sum(F.size(tokens_col)), F.lit(0)).cast("long").alias("n_tokens"),
-    )
-    terms = tf.join(maybe_broadcast(vocab.select("term")).withColumn("_in", F.lit(1)), "term", "left").agg(
-        F.count(F.lit(1)).alias("n_terms"),
-        F.coalesce(F.sum(F.when(F.col("_in") == 1, F.col("tf"))), F.lit(0)).cast("long").alias("n_vocab_tokens"),
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
+    sizes = corpus.rows.agg(
+        F.count(F.lit(1)).alias("n_docs"), total("n_tokens").alias("n_tokens"), total(F.size("term_ids")).alias("n_vocab_tokens")
     )
-    vsize = vocab.agg(F.count(F.lit(1)).alias("vocab_size"))
+    terms = corpus.frequencies.agg(F.count(F.lit(1)).alias("n_terms"))
+    known = corpus.vocabulary.agg(F.count(F.lit(1)).alias("vocab_size"))
     one = F.lit(0).alias("_k")
     return (
         sizes.select("*", one)
         .join(terms.select("*", one), "_k")
-        .join(vsize.select("*", one), "_k")
+        .join(known.select("*", one), "_k")
         .select("n_docs", "n_tokens", "n_terms", "vocab_size", "n_vocab_tokens")
     )
 

@@ -10,9 +10,13 @@ from topiclens.functions.text import extract_text, multilingual_tokens
 from topiclens.operators import articles as art
 from topiclens.operators import terms
 from topiclens.plans import inputs
-from topiclens.session import read_table, scratch_dir, spread
+from topiclens.operators.store import file_state
+from topiclens.session import read_table, scratch_dir, spread, table_path
 from topiclens.sources import corpus
 
+# Corpora encoded in this session, by the state of their input files.
+_ENCODED: dict = {}
+
 
 def load_stopwords(spark: SparkSession, base: str) -> DataFrame:
     """Distinct stopword terms of the stopword file."""
@@ -77,16 +81,29 @@ def vocabulary_text_round_trip(spark: SparkSession, base: str, path: str | None
     return corpus.read_vocabulary_text(spark, path)
 
 
+def encoded_corpus(spark: SparkSession, base: str) -> terms.EncodedCorpus:
+    """The filtered corpus as vocabulary ids. It is written once for all jobs of
+    a session that read it, and again when an input file changes."""
+    inputs_now = tuple(file_state(spark, table_path(base, t)) for t in ("segmented_lines", "stopword_lines"))
+    key = (spark.sparkContext.applicationId, inputs_now)
+    if key not in _ENCODED:
+        _ENCODED[key] = terms.store_encoded_corpus(corpus_tokens(spark, base), scratch_dir(spark, "encoded-corpus"))
+    return _ENCODED[key]
+
+
 def encode_terms(spark: SparkSession, base: str) -> DataFrame:
-    return terms.encode_terms(corpus_tokens(spark, base), vocabulary(spark, base))
+    """Vocabulary ids of every corpus row's tokens, in order."""
+    return encoded_corpus(spark, base).rows.select("doc_id", "term_ids")
 
 
 def count_vectors(spark: SparkSession, base: str) -> DataFrame:
-    return terms.count_vectors(corpus_tokens(spark, base), vocabulary(spark, base))
+    """How often each document holds each vocabulary term."""
+    return terms.encoded_count_vectors(encoded_corpus(spark, base))
 
 
 def corpus_summary(spark: SparkSession, base: str) -> DataFrame:
-    return terms.corpus_summary(corpus_tokens(spark, base), vocabulary(spark, base))
+    """Numbers of documents, tokens and terms, in all and in the vocabulary."""
+    return terms.corpus_summary(encoded_corpus(spark, base))
 
 
 def extract_article_text(spark: SparkSession, base: str) -> DataFrame:
