@@ -8,7 +8,10 @@ import base64
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from topiclens.operators import store
+from topiclens.plans import service_jobs
 from topiclens.sources import messages
 
 
@@ -63,10 +66,6 @@ def test_first_write_wins_and_reruns_append_nothing(spark, tmp_path):
 
 
 def test_article_store_is_read_in_disjoint_id_ranges(spark, tables):
-    from pyspark.sql import functions as F
-
-    from topiclens.plans import service_jobs
-
     df = service_jobs.read_article_store(spark, tables, ranges=4)
     spans = (
         df.groupBy(F.spark_partition_id().alias("p"))
@@ -77,3 +76,18 @@ def test_article_store_is_read_in_disjoint_id_ranges(spark, tables):
     assert 1 < len(spans) <= 4
     assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
     assert sum(s.n for s in spans) == spark.read.parquet(f"{tables}/articles.parquet").count()
+
+
+def test_a_store_laid_out_by_id_is_read_once(spark, odd_tables, tmp_path):
+    articles = spark.read.schema(service_jobs.ARTICLE_SCHEMA).parquet(f"{odd_tables}/articles.parquet")
+    no_id = articles.limit(2).withColumn("article_id", F.lit(None).cast("long"))
+    articles = articles.unionByName(no_id)
+    out = str(tmp_path / "ranges")
+    service_jobs.write_article_ranges(articles, out, 4)
+    read = service_jobs.read_articles(spark, out)
+    assert read.schema == articles.schema
+    assert sorted(map(repr, read.collect())) == sorted(map(repr, articles.collect()))
+    assert read._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    spans = spark.read.parquet(out).where("article_id is not null").groupBy("id_range").agg(F.min("article_id"), F.max("article_id"))
+    spans = [tuple(r)[1:] for r in spans.orderBy("id_range").collect()]
+    assert 1 < len(spans) <= 4 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))

@@ -31,8 +31,12 @@ def read_articles(spark: SparkSession, path: str, ranges: int = 10, schema: T.St
     ``ranges`` contiguous article_id ranges (the split never changes rows).
 
     Each range is a scan of its own with the range as a pushed-down filter, so
-    files and row groups outside it are skipped and no text is shuffled."""
+    files and row groups outside it are skipped and no text is shuffled. A store
+    written by :func:`write_article_ranges` has files of one range each and is
+    read in a single scan."""
     stored = spark.read.schema(schema).parquet(path)
+    if any("/id_range=" in name for name, _, _ in store.file_state(spark, path)):
+        return stored.select(schema.names)
     low, high = stored.agg(F.min("article_id"), F.max("article_id")).first()
     if low is None:
         return stored
@@ -43,6 +47,18 @@ def read_articles(spark: SparkSession, path: str, ranges: int = 10, schema: T.St
     return reduce(DataFrame.unionAll, others, first)
 
 
+def write_article_ranges(articles: DataFrame, path: str, ranges: int = 10) -> None:
+    """Write ``articles`` to the new folder ``path`` by article_id: ``ranges``
+    folders of equal id width, each with files sorted by id. Articles without
+    an id get a folder of their own."""
+    low, high = articles.agg(F.min("article_id"), F.max("article_id")).first()
+    low, high = low or 0, high or 0
+    number = F.expr(f"(CAST(article_id AS DECIMAL(20, 0)) - ({low})) * {ranges} DIV {high - low + 1}").cast("int")
+    # Balanced by rows, so a crowded range is written by several tasks.
+    dealt = articles.withColumn("id_range", number).repartitionByRange("article_id").sortWithinPartitions("id_range", "article_id")
+    dealt.write.partitionBy("id_range").parquet(path)
+
+
 def read_articles_jdbc(
     spark: SparkSession, url: str, table: str, ranges: int = 10, properties: dict | None = None
 ) -> DataFrame:
@@ -63,6 +79,18 @@ def read_article_store(spark: SparkSession, base: str, ranges: int = 10) -> Data
     return read_articles(spark, table_path(base, "articles"), ranges)
 
 
+def lay_out_article_store(spark: SparkSession, base: str, ranges: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the article store by article_id, so that later reads in id ranges
+    touch every file once. Returns ``id_range, n_articles, first_id, last_id``
+    of the store as written."""
+    out = out_dir or scratch_dir(spark, "article-ranges")
+    write_article_ranges(read_table(spark, base, "articles"), out, ranges)
+    written = spark.read.parquet(out).groupBy(F.col("id_range").cast("int").alias("id_range"))
+    return written.agg(
+        F.count(F.lit(1)).alias("n_articles"), F.min("article_id").alias("first_id"), F.max("article_id").alias("last_id")
+    )
+
+
 def decode_article_messages(spark: SparkSession, base: str) -> DataFrame:
     """Typed article messages of the request log, one per accepted msg_id."""
     return messages.decode_article_messages(read_table(spark, base, "article_messages"))
