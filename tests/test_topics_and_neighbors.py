@@ -90,6 +90,13 @@ def test_nearest_in_windows_equal_ranked_candidates(spark, monkeypatch, n, lengt
     assert found == want
 
 
+def test_windows_return_no_more_hits_than_counted(spark):
+    rows = [(i, [7, 7], 0, i) for i in range(60)]
+    ordered = spark.createDataFrame(rows, "id long, vec array<long>, reach long, position long")
+    hits = nn.hits_in_windows(ordered, 4, (3, 20), 60).groupBy("query_id").agg(F.count("*").alias("n"), F.max("length").alias("length"))
+    assert {tuple(r) for r in hits.collect()} == {(i, 4, 3) for i in range(60)}
+
+
 def test_zorder_candidates_borrow_from_the_longer_side(spark):
     keyed = spark.createDataFrame([(i, i - 1) for i in range(1, 7)], "id long, position long")
     got = {}
