@@ -3,10 +3,11 @@ parsing, built from rows the tests write themselves."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from topiclens.functions import text
-from topiclens.functions.segment import make_segmenter
+from topiclens.functions.segment import SLICE, in_slices, make_segmenter
 from topiclens.operators import articles as art
 from topiclens.operators import terms
 from topiclens.sources import corpus
@@ -32,6 +33,21 @@ def test_extract_text_numeric_entities_and_unclosed_blocks(spark):
     assert one(spark, text.extract_text, "") == ""
 
 
+def test_tokens_of_a_batch_are_handed_on_in_slices():
+    texts = pd.Series([None, *map(str, range(2 * SLICE))], dtype=object)
+    slices = list(in_slices(iter([texts, texts.iloc[:0]]), list))
+    assert [len(s) for s in slices] == [SLICE, SLICE, 1]
+    assert [t for s in slices for t in s] == [None, *map(list, map(str, range(2 * SLICE)))]
+
+
+def test_term_frequency_segments_articles_once(spark):
+    lexicon = spark.createDataFrame([("苹果",)], "term string")
+    articles = spark.createDataFrame([(1, 1, "苹果苹果", "手机"), (2, 1, None, None)], "article_id long, app_id int, content string, keywords string")
+    counts = terms.term_frequency(art.prepare_keyword_corpus(articles, lexicon, 10))
+    assert {tuple(r) for r in counts.collect()} == {("苹果", 2), ("手机", 10)}
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_segmenter_cuts_longest_lexicon_terms():
     cut = make_segmenter(frozenset({"苹果", "苹果手机", "售价"}), 4)
     assert cut("苹果手机售价 iPhone6，5,288元") == ["苹果手机", "售价", "iPhone6", "，", "5,288", "元"]
