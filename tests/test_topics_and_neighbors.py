@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,6 +172,20 @@ def test_searches_down_a_tree_equal_brute_force(spark, monkeypatch, grouped):
     assert found == {q: near for q, near in brute(points, 4, True, "g" if grouped else None).items() if near}
 
 
+@pytest.mark.parametrize("scale", [1, 10**9])
+def test_best_pairs_of_a_block_equal_a_ranking(scale):
+    rng = np.random.default_rng(4)
+    points = rng.integers(0, 6, (700, 3)) * scale
+    table = pd.DataFrame({"doc_id": rng.permutation(700), "vec": list(points)})
+    asking = table.rename(columns={"doc_id": "query_id"}).assign(bound=nearest.UNBOUNDED).iloc[:50]
+    found = nearest.block_nearest(asking, table, 5, True, [])
+    want = []
+    for q, vec in zip(asking["query_id"], asking["vec"]):
+        near = sorted((int(((vec - v) ** 2).sum()), i) for i, v in zip(table["doc_id"], table["vec"]) if i != q)[:5]
+        want += [(q, i, d2) for d2, i in near]
+    assert list(found.itertuples(index=False, name=None)) == want
+
+
 def test_a_tree_skips_most_of_a_clustered_table():
     rng = np.random.default_rng(0)
     points = (rng.integers(0, 10**5, (400, 20))[rng.integers(0, 400, 40_000)] + rng.integers(-500, 500, (40_000, 20))).astype(np.int64)
