@@ -186,6 +186,13 @@ def test_best_pairs_of_a_block_equal_a_ranking(scale):
     assert list(found.itertuples(index=False, name=None)) == want
 
 
+def test_a_task_places_few_rows_at_once():
+    batch = pd.DataFrame({"id": range(2 * nearest.SLICE + 5)})
+    slices = list(nearest._slices(iter([batch, batch.iloc[:0]])))
+    assert [len(part) for part in slices] == [nearest.SLICE, nearest.SLICE, 5]
+    assert pd.concat(slices).equals(batch)
+
+
 def test_a_tree_skips_most_of_a_clustered_table():
     rng = np.random.default_rng(0)
     points = (rng.integers(0, 10**5, (400, 20))[rng.integers(0, 400, 40_000)] + rng.integers(-500, 500, (40_000, 20))).astype(np.int64)
