@@ -193,6 +193,17 @@ def test_a_task_places_few_rows_at_once():
     assert pd.concat(slices).equals(batch)
 
 
+def test_summed_keywords_are_dealt_by_articles(spark, monkeypatch):
+    monkeypatch.setattr(topics, "SUMMED_ARTICLES", 10)
+    mix = mixtures(spark, [(i, [.5, .5]) for i in range(300)])
+    articles = spark.createDataFrame([(i, 1) for i in range(300)], "article_id long, app_id int")
+    topic_terms = spark.createDataFrame([(0, 1, "a", .5), (1, 1, "a", .25), (1, 2, "b", .5)], "topic_id int, rank int, term string, weight double")
+    blocked = spark.createDataFrame([], "app_id int, term string")
+    best = topics.recommend_keywords(mix, articles, topic_terms, blocked, merge="sum")
+    assert {tuple(r) for r in best.where("doc_id = 7").collect()} == {(7, 1, 1, "a", .375), (7, 1, 2, "b", .25)}
+    assert best.rdd.getNumPartitions() == 31
+
+
 def test_a_tree_skips_most_of_a_clustered_table():
     rng = np.random.default_rng(0)
     points = (rng.integers(0, 10**5, (400, 20))[rng.integers(0, 400, 40_000)] + rng.integers(-500, 500, (40_000, 20))).astype(np.int64)
