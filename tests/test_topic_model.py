@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import LDA
 
+from topiclens.operators import em_topics
 from topiclens.operators import topic_model as tm
 from topiclens.plans import model_jobs
 
@@ -43,6 +46,30 @@ def test_planted_topics_are_recovered(spark, optimizer):
         assert report.avg_log_likelihood is not None and report.avg_log_likelihood <= 0
 
 
+def test_expectation_maximization_fits_as_well_as_on_a_graph(spark):
+    # Enough iterations for both to settle, wherever they begin.
+    _, _, features, report = tm.train(planted(spark), tm.TrainingParams(k=3, max_iter=25, checkpoint_interval=5))
+    on_graph = LDA(k=3, maxIter=25, optimizer="em", seed=1).fit(features.where("doc_id != 999"))
+    assert report.n_docs == 90
+    assert report.avg_log_likelihood == pytest.approx(on_graph.trainingLogLikelihood() / 90, rel=0.01)
+
+
+def test_expectation_maximization_repeats_and_deals_every_word_once(spark):
+    runs = [tm.train(planted(spark), tm.TrainingParams(k=3, max_iter=3))[0].topicsMatrix().toArray() for _ in range(2)]
+    assert (runs[0] == runs[1]).all()
+    assert runs[0].sum() == pytest.approx(90 * 30)
+
+
+def test_a_task_deals_the_words_of_few_documents_at_once():
+    sizes = [3, em_topics.ENTRIES - 3, 1, em_topics.ENTRIES + 5, 2]
+    terms = pa.array([[i] * n for i, n in enumerate(sizes)], pa.list_(pa.int32()))
+    counts = pa.array([[1.0] * n for n in sizes], pa.list_(pa.float64()))
+    parts = list(em_topics.slices(pa.record_batch({"terms": terms, "counts": counts})))
+    assert [(len(rows), len(ids), list(starts)) for rows, ids, _, starts in parts] == [
+        (2, em_topics.ENTRIES, [0, 3]), (1, 1, [0]), (1, em_topics.ENTRIES + 5, [0]), (1, 2, [0])
+    ]
+
+
 def test_bundle_round_trip_keeps_inference(spark, tmp_path):
     docs = planted(spark)
     model, vocab, features, report = tm.train(docs, tm.TrainingParams(k=3, max_iter=5))
