@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA
 
-from topiclens.operators import em_topics
+from topiclens.operators import em_topics, online_topics
 from topiclens.operators import topic_model as tm
 from topiclens.plans import model_jobs
 
@@ -101,6 +102,28 @@ def test_online_fit_obeys_the_laws_and_repeats(spark):
         assert all(0 < w <= 1 for w in weights) and weights == sorted(weights, reverse=True) and sum(weights) <= 1 + 1e-9
 
 
+def test_online_fit_predicts_as_well_as_one_document_at_a_time(spark):
+    model, _, features, _ = tm.train(planted(spark), tm.TrainingParams(k=3, max_iter=40, optimizer="online"))
+    full = features.where("doc_id != 999")
+    one_by_one = LDA(k=3, maxIter=40, optimizer="online", seed=1, subsamplingRate=0.05 + 1 / 90, optimizeDocConcentration=False).fit(full)
+    assert model.logPerplexity(full) == pytest.approx(one_by_one.logPerplexity(full), rel=0.02)
+    assert model.estimatedDocConcentration() == one_by_one.estimatedDocConcentration()
+
+
+def test_documents_that_settle_together_do_not_change_each_other():
+    rng = np.random.default_rng(5)
+    lengths, shares = rng.integers(1, 40, 60), rng.dirichlet(np.full(50, 0.1), 4).T.copy()
+    terms = np.concatenate([rng.choice(50, n, replace=False) for n in lengths])
+    counts, starts = rng.integers(1, 5, len(terms)).astype(float), np.cumsum(lengths) - lengths
+    together = np.array(list(online_topics.deal(terms, counts, starts, shares, 0.25)))
+    for start, n in zip(starts, lengths):
+        own = slice(start, start + n)
+        alone = np.array(list(online_topics.deal(terms[own], counts[own], np.array([0]), shares, 0.25)))
+        assert np.allclose(together[:, own], alone)
+    # Every word is dealt once.
+    assert np.allclose((together * shares[terms].T).sum(axis=0), counts)
+
+
 def test_topic_tables_switch_together(spark, small_tables, tmp_path):
     out = str(tmp_path / "tables")
     assert model_jobs.published_topic_tables(spark, out) == {}
