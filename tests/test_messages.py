@@ -47,6 +47,11 @@ def test_reasons_follow_the_first_failing_check(spark):
     }
 
 
+def test_a_payload_is_parsed_once(spark, capsys):
+    messages.decode_fields(log(spark, [b64({"articleid": 5, "appid": 3})])).explain()
+    assert capsys.readouterr().out.count(f'"{messages.SEAL}"]') == 1
+
+
 def test_first_write_wins_and_reruns_append_nothing(spark, tmp_path):
     payloads = [
         b64({"articleid": 1, "appid": 1, "title": "old"}),

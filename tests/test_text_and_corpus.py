@@ -3,6 +3,8 @@ parsing, built from rows the tests write themselves."""
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ def test_repair_escapes_deletes_literal_line_breaks_then_backslashes(spark):
     assert one(spark, text.repair_escapes, r"a\r\nb<\/p>") == "ab</p>"
 
 
+def test_trim_takes_all_white_space_from_both_ends_only(spark):
+    every = "".join(c for c in map(chr, range(0x3001)) if re.match(f"[{text.WHITE_SPACE_CHARACTERS}]", c))
+    assert len(every) == 25
+    assert one(spark, text.trim_white_space, f"{every}a{every}b\u200b{every}") == f"a{every}b\u200b"
+    assert one(spark, text.trim_white_space, every) == ""
+
+
 def test_extract_text_drops_scripts_and_decodes_entities(spark):
     html = '<script>t="</p>"</script><p>a<b>b</b></p><p>c &amp; d</p>'
     assert one(spark, text.extract_text, html) == "a b c & d"

@@ -186,6 +186,35 @@ def test_best_pairs_of_a_block_equal_a_ranking(scale):
     assert list(found.itertuples(index=False, name=None)) == want
 
 
+def test_queries_that_lie_together_meet_only_the_points_in_their_reach(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CELL", 50)
+    monkeypatch.setattr(nearest, "CENTRES", 5)
+    met, search = [], nearest.nearest
+
+    def watched(queries, points, *args, **kwargs):
+        met.append((queries.count(), points.count()))
+        return search(queries, points, *args, **kwargs)
+
+    monkeypatch.setattr(nearest, "nearest", watched)
+    rng = np.random.default_rng(5)
+    points = rng.integers(0, 100_000, (1000, 4))
+    points[:40] = points[0]  # copies, so that ids decide
+    together = 50_000 + rng.integers(-20, 20, (60, 4))
+    queries = np.concatenate([together, points[:1], rng.integers(0, 100_000, (3, 4))])
+    ids = [*range(500, 560), 3, 2000, 2001, 2002]  # some stand among the points too
+
+    def frame(numbers, vectors):
+        return spark.createDataFrame([(int(i), [int(x) for x in v]) for i, v in zip(numbers, vectors)], "id long, vec array<long>")
+
+    found = {}
+    for r in nearest.knn_between(frame(ids, queries), frame([*range(1000), 999], [*points, points[999]]).distinct(), 5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.d2, r.doc_id))
+    for i, q in zip(ids, queries):
+        others = [(int(((q - p) ** 2).sum()), j) for j, p in enumerate(points) if j != i]
+        assert found[i] == sorted([(0, i), *others])[:5]
+    assert sum(asking * possible for asking, possible in met) < len(queries) * len(points) / 4
+
+
 def test_a_task_places_few_rows_at_once():
     batch = pd.DataFrame({"id": range(2 * nearest.SLICE + 5)})
     slices = list(nearest._slices(iter([batch, batch.iloc[:0]])))
