@@ -186,6 +186,26 @@ def test_best_pairs_of_a_block_equal_a_ranking(scale):
     assert list(found.itertuples(index=False, name=None)) == want
 
 
+@pytest.mark.parametrize("spread", [3, 60_000])
+def test_exact_distances_are_taken_of_few_pairs_only(monkeypatch, spread):
+    rng = np.random.default_rng(6)
+    # Far from the first point, so that float32 cannot tell close ones apart.
+    points = rng.integers(-spread, spread, (4000, 20)) + 90_000
+    points[0], points[7] = 0, points[8]
+    table = pd.DataFrame({"doc_id": rng.permutation(4000), "vec": list(points)})
+    asking = table.rename(columns={"doc_id": "query_id"}).assign(bound=nearest.UNBOUNDED).iloc[:60]
+    asking.loc[5, "bound"] = 0
+    whole, search = [], nearest.exact_distances
+    monkeypatch.setattr(nearest, "exact_distances", lambda q, p: whole.append(len(q)) or search(q, p))
+    found = nearest.block_nearest(asking, table, 5, False, [])
+    want = []
+    for q, vec, bound in asking[["query_id", "vec", "bound"]].itertuples(index=False):
+        d2 = ((points - vec) ** 2).sum(1)
+        want += [(q, i, d) for d, i in sorted(zip(d2.tolist(), table["doc_id"]))[:5] if d <= bound]
+    assert list(found.itertuples(index=False, name=None)) == want
+    assert bool(whole) == (spread == 3)
+
+
 def test_queries_that_lie_together_meet_only_the_points_in_their_reach(spark, monkeypatch):
     monkeypatch.setattr(nearest, "CELL", 50)
     monkeypatch.setattr(nearest, "CENTRES", 5)
