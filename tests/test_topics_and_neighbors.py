@@ -156,20 +156,23 @@ def test_exact_search_splits_hot_cells_into_blocks(spark, monkeypatch):
     assert got == brute(points, 3)
 
 
-@pytest.mark.parametrize("grouped", [False, True])
-def test_searches_down_a_tree_equal_brute_force(spark, monkeypatch, grouped):
+@pytest.mark.parametrize("grouped, copies", [(False, 60), (True, 60), (False, 0), (True, 0)])
+def test_searches_down_a_tree_equal_brute_force(spark, monkeypatch, grouped, copies):
     for name, value in {"CELL": 15, "FAN": 3, "BLOCK": 16}.items():
         monkeypatch.setattr(nearest, name, value)
     rnd = random.Random(2)
     centres = [[rnd.randrange(0, 90_000) for _ in range(4)] for _ in range(12)]
     vectors = [[x + rnd.randrange(-900, 900) for x in rnd.choice(centres)] for _ in range(500)]
-    vectors += [centres[0]] * 60 + [[-(10**6)] * 4]  # many copies, and a lone point
+    vectors += [centres[0]] * copies + [[-(10**6)] * 4]  # many copies, and a lone point
     points = [(i, v, (0 if i % 3 else i % 25) if grouped else 0) for i, v in enumerate(vectors)]
     frame = spark.createDataFrame(points, "id long, vec array<bigint>, g int")
     found = {}
-    for r in nearest.knn_exact(frame, 4, group=["g"] if grouped else None, exclude_self=True).orderBy("query_id", "rank").collect():
+    searched = nearest.knn_exact(frame, 4, group=["g"] if grouped else None, exclude_self=True)
+    for r in searched.orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.doc_id, r.d2))
     assert found == {q: near for q, near in brute(points, 4, True, "g" if grouped else None).items() if near}
+    # The cells to visit were found once and stored, not again for each use.
+    assert "MapInPandas" not in searched._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("scale", [1, 10**9])
