@@ -245,6 +245,34 @@ def test_a_task_places_few_rows_at_once():
     assert pd.concat(slices).equals(batch)
 
 
+def test_keywords_rank_only_terms_that_can_win(spark, monkeypatch):
+    rnd = random.Random(8)
+    shares = {i: [rnd.choice([0.0, .05, .1, .6]) for _ in range(4)] for i in range(30)}
+    # Topic 2 has terms without a weight, and topic 3 has too few for a whole list.
+    weights = {(t, f"w{rnd.randrange(40)}", n): rnd.choice([.5, .25, .01, .001]) for t in range(4) for n in range(3 if t == 3 else 25)}
+    stored = [(t, n + 1, term, None if t == 2 and n > 6 else w) for (t, term, n), w in weights.items()]
+    blocked = {(app, f"w{rnd.randrange(40)}") for app in (1, 2) for _ in range(6)} | {(None, "w1")}
+    owners = [(i, i % 4 or None) for i in range(30)] + [(3, 1), (4, None)]  # two ids stand twice
+    ranked, block = [], topics._block
+    monkeypatch.setattr(topics, "_block", lambda rows, terms: ranked.append(rows.count()) or block(rows, terms))
+    found = topics.recommend_keywords(
+        mixtures(spark, list(shares.items())), spark.createDataFrame(owners, "article_id long, app_id int"),
+        spark.createDataFrame(stored, "topic_id int, rank int, term string, weight double"),
+        spark.createDataFrame(list(blocked), "app_id int, term string"), k=3,
+    )
+    want, possible = [], 0
+    for i in shares:
+        rows = [
+            (w is None, -(shares[i][t] * (w or 0)), term, t)
+            for _, app in (o for o in owners if o[0] == i) for t, _, term, w in stored
+            if shares[i][t] > 0 and (app is None or (app, term) not in blocked)
+        ]
+        possible += len(rows)
+        want += [(i, n + 1, term, t, None if none else -score) for n, (none, score, term, t) in enumerate(sorted(rows)[:3])]
+    assert sorted(map(tuple, found.select("doc_id", "rank", "term", "topic_id", "score").collect())) == want
+    assert ranked[0] < possible / 2
+
+
 def test_summed_keywords_are_dealt_by_articles(spark, monkeypatch):
     monkeypatch.setattr(topics, "SUMMED_ARTICLES", 10)
     mix = mixtures(spark, [(i, [.5, .5]) for i in range(300)])

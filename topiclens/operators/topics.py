export_recommendations: rank only keywords that can be among the best

Symptom: The export took 336 CPU seconds per GB of input, 244 of them in the JVM.
Evidence: The stage that ranks keywords was the most expensive one. It sorted every stored term of an article's ten topics to keep ten, and one task held 272 MB for that.
Fix: Each topic has enough unblocked terms of some weight to fill the list alone. Terms that score below the best list of that kind are dropped before blocklists and ranking.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 872 -> 630 s, shuffle 1.03 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 923 -> 369 MB; at 6 GB of input CPU 6584 -> 3610 s, shuffle 10.95 -> 7.95 GB, spill 12.07 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 51 -> 25 s, peak JVM execution memory of a task 1317 -> 948 MB; with hot keys, at 1 GB of input CPU 1034 -> 700 s, shuffle 1.03 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 923 -> 369 MB.

@@ -72,6 +72,20 @@ def _block(candidates: DataFrame, blocklist: DataFrame) -> DataFrame:
     return candidates.join(maybe_broadcast(blocklist.select("app_id", "term")), ["app_id", "term"], "left_anti")
 
 
+def _weight_floors(topic_terms: DataFrame, blocklist: DataFrame, k: int) -> DataFrame:
+    """``topic_id, floor``: a weight that at least ``k`` terms of the topic reach,
+    whichever of them an app blocks; no row for a topic with too few terms."""
+    blocked = topic_terms.join(maybe_broadcast(blocklist.select("app_id", "term")), "term").groupBy("topic_id", "app_id").count()
+    most = blocked.groupBy("topic_id").agg(F.max("count").alias("blocked"))
+    heaviest = Window.partitionBy("topic_id").orderBy(F.col("weight").desc())
+    return (
+        topic_terms.join(most, "topic_id", "left")
+        .withColumn("place", F.row_number().over(heaviest))
+        .where(F.col("place") == k + F.coalesce("blocked", F.lit(0)))
+        .select("topic_id", F.col("weight").alias("floor"))
+    )
+
+
 def recommend_keywords(
     mixtures: DataFrame,
     articles: DataFrame,
@@ -94,7 +108,17 @@ def recommend_keywords(
         # its own number of partitions it would leave the rows where they are.
         parts = int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
         owned = owned.repartition(max(parts, articles.count() // SUMMED_ARTICLES + 1), "doc_id")
-    candidates = _block(score_topic_terms(top_topics(owned, keep=["app_id"]), topic_terms), blocklist)
+    top = top_topics(owned, keep=["app_id"])
+    if merge == "none":
+        # Each topic alone gives k terms of some score. Terms below the best such score
+        # are dropped before the ranking, which would have to sort them.
+        floors = maybe_broadcast(_weight_floors(topic_terms, blocklist, k))
+        sure = F.max(F.col("share") * F.col("floor")).over(Window.partitionBy("doc_id"))
+        top = top.join(floors, "topic_id", "left").withColumn("sure", sure).drop("floor")
+    scored = score_topic_terms(top, topic_terms)
+    if merge == "none":
+        scored = scored.where(F.col("sure").isNull() | (F.col("score") >= F.col("sure"))).drop("sure")
+    candidates = _block(scored, blocklist)
     if merge == "sum":
         summed = candidates.groupBy("doc_id", "app_id", "term").agg(F.sum("score").alias("score"))
         w = Window.partitionBy("doc_id").orderBy(F.col("score").desc(), F.col("term").asc())
